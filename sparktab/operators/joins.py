@@ -1,0 +1,17 @@
+"""Joins against tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
+               broadcast_max_rows: int = 1_000_000) -> DataFrame:
+    """Join ``small`` into ``big``, broadcasting it only when it is proven small.
+
+    ``small`` should be cached by the caller: its rows are counted once, and a
+    table over the limit falls back to a shuffle join.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= broadcast_max_rows else small
+    return big.join(side, on, how)
