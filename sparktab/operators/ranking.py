@@ -1,11 +1,10 @@
-"""Exact per-group quotas over hash order without a global sort.
-
-To flag the ``quota`` rows with the lowest hash in each group, rows are
-counted per (group, hash bucket); the small histogram gives each group's
-boundary bucket, rows below it are in, rows above are out, and only the
-boundary bucket's rows are ranked by a window. Work per task stays bounded
-by the bucket size whatever the group sizes, so a group holding a third of
-the table does not funnel through one task.
+"""Exact ranks and quotas in hash order without a global sort.
+
+Rows are counted per (group, hash bucket); a window over that bounded
+histogram gives every bucket's offset, and a window inside each bucket gives
+the rest of the rank. Work per task stays bounded by the bucket size
+whatever the group sizes, so a group holding a third of the table never
+funnels through one task.
 """
 
 from __future__ import annotations
@@ -17,42 +16,32 @@ from sparktab.operators.joins import join_small
 BUCKETS = 1 << 16
 
 
-def flag_lowest(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols: list[str],
-                quotas: DataFrame, quota_col: str = "quota", flag_col: str = "in_quota") -> DataFrame:
-    """Add ``flag_col``: true for the ``quota`` rows of each group with the lowest (u, tiebreak).
+def hash_rank(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols: list[str],
+              rank_col: str = "hash_rank", size_col: str | None = None) -> DataFrame:
+    """Add ``rank_col``: 1-based position of each row in its group by (u, tiebreak).
 
-    ``u_col`` must lie in [0, 1). ``quotas`` holds one row per group with the
-    wanted count; groups missing from it get no flagged rows.
+    ``u_col`` must lie in [0, 1). With ``size_col`` the group's row count is
+    added as well.
     """
     b = F.least(F.floor(F.col(u_col) * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
-    with_bucket = df.withColumn("__bucket", b)
-    hist = with_bucket.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (hist.join(quotas.select(*group_cols, F.col(quota_col).alias("__q")), group_cols, "inner")
-           .withColumn("__cum", F.sum("__n").over(w)))
-    boundary = (cum.where(F.col("__cum") >= F.col("__q"))
-                .groupBy(*group_cols)
-                .agg(F.min_by(F.struct(F.col("__bucket").alias("b"),
-                                       (F.col("__q") - (F.col("__cum") - F.col("__n"))).alias("r")),
-                              F.col("__bucket")).alias("__bd"),
-                     F.max("__q").alias("__q")))
-    # Groups whose quota is 0 take nothing; a quota at or above the group size takes everything.
-    boundary = boundary.select(*group_cols, F.col("__bd.b").alias("__bb"), F.col("__bd.r").alias("__br"),
-                               "__q").persist()
-    tagged = join_small(with_bucket, boundary, group_cols, "left")
-    below = F.col("__bucket") < F.col("__bb")
-    at = F.col("__bucket") == F.col("__bb")
-    no_boundary = F.col("__bb").isNull()
-    fixed = tagged.where(~at | no_boundary).withColumn(
-        flag_col, F.when(no_boundary, F.lit(None).cast("boolean")).otherwise(below))
-    order = [F.col(u_col)] + [F.col(c) for c in tiebreak_cols]
-    rank_w = Window.partitionBy(*group_cols).orderBy(*order)
-    edge = (tagged.where(at)
-            .withColumn(flag_col, F.row_number().over(rank_w) <= F.col("__br")))
-    out = fixed.unionByName(edge)
-    # Groups absent from the boundary table: quota 0 (nothing) or quota above size (everything).
-    sizes = quotas.select(*group_cols, F.col(quota_col).alias("__qq"))
-    out = join_small(out, sizes.persist(), group_cols, "left")
-    total_flag = F.when(F.col(flag_col).isNotNull(), F.col(flag_col)).otherwise(
-        F.coalesce(F.col("__qq") > 0, F.lit(False)))
-    return out.withColumn(flag_col, total_flag).drop("__bucket", "__bb", "__br", "__q", "__qq")
+    tagged = df.withColumn("__bucket", b)
+    hist = tagged.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hist.select(*group_cols, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
+                          F.sum("__n").over(Window.partitionBy(*group_cols)).alias("__size")).persist()
+    inside = Window.partitionBy(*group_cols, "__bucket").orderBy(F.col(u_col), *[F.col(c) for c in tiebreak_cols])
+    local = tagged.withColumn("__local", F.row_number().over(inside))
+    ranked = join_small(local, offsets, group_cols + ["__bucket"], "inner")
+    ranked = ranked.withColumn(rank_col, F.col("__off") + F.col("__local"))
+    if size_col:
+        ranked = ranked.withColumn(size_col, F.col("__size"))
+    return ranked.drop("__bucket", "__local", "__off", "__size")
+
+
+def flag_lowest(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols: list[str],
+                quotas: DataFrame, quota_col: str = "quota", flag_col: str = "in_quota") -> DataFrame:
+    """Add ``flag_col``: true for the ``quota`` rows of each group lowest in (u, tiebreak)."""
+    ranked = hash_rank(df, group_cols, u_col, tiebreak_cols, "__rank")
+    q = quotas.select(*group_cols, F.col(quota_col).alias("__q")).persist()
+    out = join_small(ranked, q, group_cols, "left")
+    return out.withColumn(flag_col, F.coalesce(F.col("__rank") <= F.col("__q"), F.lit(False))).drop("__rank", "__q")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sparktab import schemas
 from sparktab.functions.hashing import keyed_uniform
-from sparktab.operators.ranking import flag_lowest
+from sparktab.operators.ranking import flag_lowest, hash_rank
 
 
 def part_expr(u: Column, weights: list[float], names: list[str]) -> Column:
@@ -67,14 +67,19 @@ def row_key_columns(df: DataFrame) -> list[str]:
 
 def fold_assignment(df: DataFrame, key_cols, n_folds: int = 5, seed=42,
                     fold_col: str = "fold") -> DataFrame:
-    """Add ``fold_col`` in 0..n_folds-1 from a salt distinct from the split's.
+    """Add ``fold_col`` in 0..n_folds-1: equal folds in the order of a keyed hash.
 
-    Reusing the split's salt would correlate folds with the train/test cut and
-    leave a fold empty, so the fold hash is salted with ``fold-<seed>``.
+    Rows are ranked by ``u(fold-<seed>, key)`` (ties by key) and cut into
+    ``n_folds`` equal runs, so fold sizes differ by at most one row and the
+    assignment depends only on the keys and the seed. The fold salt differs
+    from the split's: reusing it would tie folds to the train/test cut.
     """
     keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    u = keyed_uniform(f"fold-{seed}", *keys)
-    return df.withColumn(fold_col, F.least(F.floor(u * n_folds), F.lit(n_folds - 1)).cast("int"))
+    tb = F.xxhash64(*[F.col(k) for k in keys])
+    keyed = df.withColumn("__u", keyed_uniform(f"fold-{seed}", *keys)).withColumn("__tb", tb)
+    ranked = hash_rank(keyed, [], "__u", ["__tb"], "__r", "__n")
+    fold = F.floor((F.col("__r") - 1) * F.lit(n_folds) / F.col("__n")).cast("int")
+    return ranked.withColumn(fold_col, fold).select(*df.columns, fold_col)
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
