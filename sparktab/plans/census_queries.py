@@ -170,3 +170,83 @@ def current_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version of every non-conflicting record_id, all raw columns."""
     current, _ = versions.latest_versions(census_scan(spark, base_dir), "record_id", "received_at")
     return current
+
+
+# SQL statements of the same results, for checking against an independent engine
+# over the same tables (views named after the tables).
+_CENSUS_COLS = [f.name for f in schemas.CENSUS_RECORDS.fields]
+_STRING_SQL = set(STRING_COLUMNS)
+
+
+def _nullif_marker(c: str) -> str:
+    return f"CASE WHEN {c} = '?' THEN NULL ELSE {c} END AS {c}" if c in _STRING_SQL else c
+
+
+CENSUS_SCAN_SQL = "SELECT * FROM census_records"
+
+RENAME_COLUMNS_SQL = ("SELECT record_id, batch_id, interviewed_at, received_at, "
+                      + ", ".join(f"{a} AS {b}" for a, b in zip(_CENSUS_COLS[4:], schemas.WORKFLOW_FIELDS))
+                      + " FROM census_records")
+
+SENTINEL_TO_NULL_SQL = "SELECT " + ", ".join(_nullif_marker(c) for c in _CENSUS_COLS) + " FROM census_records"
+
+CLASS_FILTER_SQL = "SELECT * FROM census_records WHERE income = '>50K'"
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR {c} = '?'" if c in _STRING_SQL else "") + ") AS BIGINT) AS null_count FROM census_records"
+    for c in _CENSUS_COLS)
+
+COMPLETE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR {c} = '?'" if c in _STRING_SQL else "") + ") AS BIGINT) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL" + (f" OR {c} = '?'" if c in _STRING_SQL else "")
+    + ") = 0 AS complete FROM census_records"
+    for c in _CENSUS_COLS[4:-1])
+
+GROUP_MODE_SQL = ("WITH c AS (SELECT " + ", ".join(_nullif_marker(c) for c in ["batch_id"] + FILL_COLUMNS)
+                  + " FROM census_records), b AS (SELECT DISTINCT batch_id FROM c) SELECT b.batch_id, "
+                  + ", ".join(f"(SELECT {c} FROM c WHERE c.batch_id = b.batch_id AND {c} IS NOT NULL "
+                              f"GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}_mode" for c in FILL_COLUMNS)
+                  + " FROM b")
+
+GROUP_MODE_FILL_SQL = (
+    "WITH c AS (SELECT " + ", ".join(_nullif_marker(c) for c in _CENSUS_COLS) + " FROM census_records), "
+    "m AS (" + GROUP_MODE_SQL + "), "
+    "g AS (SELECT " + ", ".join(f"(SELECT {c} FROM c WHERE {c} IS NOT NULL GROUP BY {c} "
+                                f"ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}_g" for c in FILL_COLUMNS) + ") "
+    "SELECT " + ", ".join(f"coalesce(c.{c}, m.{c}_mode, g.{c}_g) AS {c}" if c in FILL_COLUMNS else f"c.{c}"
+                          for c in _CENSUS_COLS)
+    + " FROM c LEFT JOIN m ON c.batch_id = m.batch_id CROSS JOIN g")
+
+PREVIEW_SQL = ("SELECT * FROM census_records ORDER BY record_id NULLS FIRST, received_at NULLS FIRST, "
+               + ", ".join(f"{c} NULLS FIRST" for c in _CENSUS_COLS if c not in ("record_id", "received_at"))
+               + " LIMIT 20")
+
+UNION_ALL_SQL = "SELECT * FROM census_records"
+
+BATCH_QUALITY_REPORT_SQL = (
+    "WITH r AS (SELECT *, "
+    + " + ".join(f"CASE WHEN {c} = '?' THEN 1 ELSE 0 END" for c in STRING_COLUMNS) + " AS q, "
+    + " + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in _CENSUS_COLS) + " AS n, "
+    "CASE WHEN income IN ('>50K', '<=50K') THEN 0 ELSE 1 END AS b FROM census_records) "
+    "SELECT batch_id, CAST(count(*) AS BIGINT) AS row_count, "
+    "CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM census_records d WHERE d.batch_id = r.batch_id)) AS BIGINT) AS distinct_rows, "
+    "CAST(count(DISTINCT record_id) AS BIGINT) AS distinct_records, CAST(sum(q) AS BIGINT) AS question_cells, "
+    "CAST(sum(n) AS BIGINT) AS null_cells, CAST(sum(b) AS BIGINT) AS bad_target_rows, "
+    "min(received_at) AS first_received, max(received_at) AS last_received, "
+    "CAST(max(floor((epoch_us(received_at) - epoch_us(interviewed_at)) / 1000000.0)) AS BIGINT) AS max_delay_seconds "
+    "FROM r GROUP BY batch_id")
+
+_LATEST_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM census_records), "
+    "l AS (SELECT record_id, max(received_at) AS t FROM d GROUP BY record_id), "
+    "c AS (SELECT d.* FROM d JOIN l ON d.record_id = l.record_id AND d.received_at = l.t), "
+    "ok AS (SELECT record_id FROM c GROUP BY record_id HAVING count(*) = 1) "
+)
+
+CENSUS_UPSERT_SQL = _LATEST_SQL + "SELECT c.* FROM c JOIN ok USING (record_id)"
+
+CENSUS_INGEST_SQL = (_LATEST_SQL + "SELECT record_id, received_at, "
+                     + ", ".join(f"{a} AS {b}" for a, b in zip(_CENSUS_COLS[4:], schemas.WORKFLOW_FIELDS))
+                     + " FROM c JOIN ok USING (record_id) WHERE income IN ('>50K', '<=50K')")

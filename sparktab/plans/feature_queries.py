@@ -133,3 +133,68 @@ def vector_densify(spark: SparkSession, base_dir: str) -> DataFrame:
         "record_id", "split", F.size("dense").alias("size"),
         F.size(F.filter("dense", lambda x: x != 0.0)).alias("non_zero"),
         "dense", (F.col("dense") == vector_to_array("rebuilt")).alias("same"))
+
+
+# SQL statements of the same results, for checking against an independent engine.
+_NUM = schemas.NUMERIC_FEATURES
+_CAT = schemas.CATEGORICAL_FEATURES
+
+CLASS_COUNTS_SQL = """
+SELECT split, income, CAST(count(*) AS BIGINT) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM imputed_rows GROUP BY split, income
+"""
+
+SPLIT_PAIR_SCAN_SQL = "SELECT * FROM imputed_rows WHERE split IN ('train', 'test')"
+
+IMPUTED_CSV_ROUNDTRIP_SQL = SPLIT_PAIR_SCAN_SQL
+
+RANDOM_SPLIT_SQL = """
+SELECT record_id,
+       CASE WHEN CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0 < 0.8
+            THEN 'a' ELSE 'b' END AS part
+FROM imputed_rows
+"""
+
+ASSEMBLE_VECTOR_SQL = ("SELECT record_id, [" + ", ".join(f"CAST({c} AS DOUBLE)" for c in _NUM)
+                       + "] AS features FROM imputed_rows")
+
+MINMAX_SCALE_SQL = (
+    "WITH r AS (SELECT " + ", ".join(f"min({c}) AS mn_{c}, max({c}) AS mx_{c}" for c in _NUM)
+    + " FROM imputed_rows WHERE split = 'train') SELECT record_id, split, "
+    + ", ".join(f"CASE WHEN mx_{c} = mn_{c} THEN 0.5 ELSE ({c} - mn_{c}) / CAST(mx_{c} - mn_{c} AS DOUBLE) END AS {c}"
+                for c in _NUM) + " FROM imputed_rows CROSS JOIN r")
+
+_VOCAB_SQL = (
+    "v AS (SELECT column_name, category, row_number() OVER (PARTITION BY column_name "
+    "ORDER BY n DESC, category) - 1 AS idx, count(*) OVER (PARTITION BY column_name) AS n_cat FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS category, count(*) AS n FROM imputed_rows "
+                         f"WHERE split = 'train' AND {c} IS NOT NULL GROUP BY {c}" for c in _CAT) + "))")
+
+FEATURE_SLOT_MAP_SQL = (
+    "WITH " + _VOCAB_SQL + ", b AS (SELECT column_name, CASE column_name "
+    + " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(_CAT)) + " END AS pos, category, idx, n_cat FROM v "
+    "WHERE idx < n_cat - 1), o AS (SELECT *, row_number() OVER (ORDER BY pos, idx) - 1 AS k FROM b) "
+    "SELECT CAST(k + " + str(len(_NUM)) + " AS INT) AS slot, column_name, category FROM o UNION ALL "
+    + " UNION ALL ".join(f"SELECT {i}, '{c}', NULL" for i, c in enumerate(_NUM)))
+
+ONE_HOT_SQL = (
+    "WITH " + _VOCAB_SQL + ", n AS (SELECT DISTINCT column_name, n_cat FROM v), cells AS ("
+    + " UNION ALL ".join(f"SELECT record_id, '{c}' AS column_name, {c} AS category FROM imputed_rows" for c in _CAT)
+    + ") SELECT cells.record_id, cells.column_name, CAST(n.n_cat - 1 AS INT) AS block_size, "
+    "CAST(CASE WHEN v.idx < v.n_cat - 1 THEN v.idx END AS INT) AS hot_slot FROM cells "
+    "JOIN n ON cells.column_name = n.column_name "
+    "LEFT JOIN v ON cells.column_name = v.column_name AND cells.category = v.category")
+
+FEATURE_ENCODING_SQL = (
+    "WITH " + _VOCAB_SQL + ", r AS (SELECT " + ", ".join(f"min({c}) AS mn_{c}, max({c}) AS mx_{c}" for c in _NUM)
+    + " FROM imputed_rows WHERE split = 'train'), e AS (SELECT i.*, "
+    + ", ".join(f"v_{c}.idx AS i_{c}, (SELECT max(n_cat) FROM v WHERE column_name = '{c}') AS n_{c}" for c in _CAT)
+    + " FROM imputed_rows i "
+    + " ".join(f"LEFT JOIN v v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.category = i.{c}" for c in _CAT)
+    + ") SELECT e.record_id, e.split, list_concat(["
+    + ", ".join(f"CASE WHEN mx_{c} = mn_{c} THEN 0.5 ELSE (e.{c} - mn_{c}) / CAST(mx_{c} - mn_{c} AS DOUBLE) END"
+                for c in _NUM) + "], "
+    + ", ".join(f"list_transform(range(0, n_{c} - 1), x -> CASE WHEN x = i_{c} THEN 1.0 ELSE 0.0 END)" for c in _CAT)
+    + ") AS features, CAST(CASE WHEN e.income = '>50K' THEN 1 ELSE 0 END AS INT) AS label "
+    "FROM e CROSS JOIN r")
