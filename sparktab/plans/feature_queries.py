@@ -195,6 +195,6 @@ FEATURE_ENCODING_SQL = (
     + ") SELECT e.record_id, e.split, list_concat(["
     + ", ".join(f"CASE WHEN mx_{c} = mn_{c} THEN 0.5 ELSE (e.{c} - mn_{c}) / CAST(mx_{c} - mn_{c} AS DOUBLE) END"
                 for c in _NUM) + "], "
-    + ", ".join(f"list_transform(range(0, n_{c} - 1), x -> CASE WHEN x = i_{c} THEN 1.0 ELSE 0.0 END)" for c in _CAT)
+    + ", ".join(f"list_transform(range(0, n_{c} - 1), lambda x: CASE WHEN x = i_{c} THEN 1.0 ELSE 0.0 END)" for c in _CAT)
     + ") AS features, CAST(CASE WHEN e.income = '>50K' THEN 1 ELSE 0 END AS INT) AS label "
     "FROM e CROSS JOIN r")

@@ -362,3 +362,21 @@ def feature_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def parse_feature_text(df: DataFrame) -> DataFrame:
     return df.withColumn("values", parse_bracketed("features"))
+
+
+def tuning_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tuning flow: three searches, winners refitted, compared on test with the preset stack."""
+    p = prepare(spark, base_dir, with_folds=True)
+    found = _winners(p)
+    parts = [_scored_rows(f"tuned_{f}", "test", found[f][2].transform(p.test)) for f in BASES]
+    preset_stack = _fit_stack(p)
+    parts.append(_scored_rows("preset_stack", "test", preset_stack.transform(p.test)))
+    allp = parts[0]
+    for x in parts[1:]:
+        allp = allp.unionByName(x)
+    rep = _report(allp)
+    ids = spark.createDataFrame([(f"tuned_{f}", found[f][1]) for f in BASES] + [("preset_stack", None)],
+                                "model string, setting_id bigint")
+    return rep.join(ids, "model", "left").select(
+        "model", "setting_id", F.col("accuracy").alias("test_accuracy"),
+        F.col("weighted_f1").alias("test_weighted_f1"), F.col("auc").alias("test_auc"))
