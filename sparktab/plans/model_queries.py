@@ -325,7 +325,7 @@ def cv_smote_per_fold(spark: SparkSession, base_dir: str) -> DataFrame:
             sums[sid].append(evaluator.evaluate(m.transform(held)))
         over.unpersist()
     means = [(sid, sum(v) / len(v)) for sid, v in sums.items()]
-    best = max(means, key=lambda t: (t[1], -t[0]))[0]
+    best = max(means, key=lambda t: (round(t[1], 9), -t[0]))[0]
     return tuning.results_frame(spark, [(sid, m, sid == best) for sid, m in means])
 
 

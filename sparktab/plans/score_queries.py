@@ -18,7 +18,11 @@ from sparktab.sources import tables
 GROUP = ["run_id", "model", "split", "fold", "setting_id"]
 RUN_SPLIT = ["run_id", "model", "split"]
 KEY = GROUP + ["record_id"]
-SCORE = class_probability("probability", 1)
+
+
+def _p1():
+    """P(class 1): the second element of the probability array."""
+    return class_probability("probability", 1)
 
 
 def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,12 +55,12 @@ def weighted_f1(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def auc_roc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact AUC of P(class 1), ties one half, per run, split, fold and setting."""
-    return metrics.auc_exact(_dedup(_scores(spark, base_dir)), GROUP, SCORE)
+    return metrics.auc_exact(_dedup(_scores(spark, base_dir)), GROUP, _p1())
 
 
 def auc_roc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC from at most 1,000 score intervals per run, model and split."""
-    return metrics.auc_binned(_train_test(spark, base_dir), RUN_SPLIT, SCORE)
+    return metrics.auc_binned(_train_test(spark, base_dir), RUN_SPLIT, _p1())
 
 
 def precision_recall_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,18 +70,18 @@ def precision_recall_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """(fpr, tpr) at every distinct score, per run, model and split."""
-    return metrics.roc_curve(_train_test(spark, base_dir), RUN_SPLIT, SCORE)
+    return metrics.roc_curve(_train_test(spark, base_dir), RUN_SPLIT, _p1())
 
 
 def metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """rows, accuracy, weighted F1 and AUC for every model on train and test in each run."""
-    return metrics.metrics_report(_train_test(spark, base_dir), RUN_SPLIT, SCORE)
+    return metrics.metrics_report(_train_test(spark, base_dir), RUN_SPLIT, _p1())
 
 
 def positive_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     """P(class 1) of each distinct scored row, copied from the model output."""
     d = _dedup(_scores(spark, base_dir))
-    return d.select(*KEY, SCORE.alias("probs_1"))
+    return d.select(*KEY, _p1().alias("probs_1"))
 
 
 def threshold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,8 +95,8 @@ def threshold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     ts = [r[0] for r in grid.where((F.col("model") == "logistic_regression") & (F.col("purpose") == "search"))
           .select(F.col("params.threshold")).where(F.col("threshold").isNotNull()).distinct().collect()]
     ts = sorted(ts)
-    d = _train_test(spark, base_dir).where(SCORE.isNotNull())
-    cut = d.select(*RUN_SPLIT, "record_id", "label", SCORE.alias("p"),
+    d = _train_test(spark, base_dir).where(_p1().isNotNull())
+    cut = d.select(*RUN_SPLIT, "record_id", "label", _p1().alias("p"),
                    F.explode(F.array(*[F.lit(float(t)) for t in ts])).alias("threshold"))
     cut = cut.withColumn("prediction", (F.col("p") > F.col("threshold")).cast("double"))
     groups = RUN_SPLIT + ["threshold"]
@@ -105,7 +109,7 @@ def stack_meta_features(spark: SparkSession, base_dir: str,
                         base_models=("logistic_regression", "decision_tree", "random_forest")) -> DataFrame:
     """Each base model's P(class 1) beside the common label, per run, split and record."""
     d = _train_test(spark, base_dir).where(F.col("model").isin(*base_models))
-    p = SCORE
+    p = _p1()
     aggs = [F.max(F.when(F.col("model") == m, p)).alias(f"probs_{i}") for i, m in enumerate(base_models)]
     agg = d.groupBy("run_id", "split", "record_id").agg(
         *aggs, F.min("label").alias("__lo"), F.max("label").alias("__hi"))
@@ -122,7 +126,7 @@ def stack_meta_features(spark: SparkSession, base_dir: str,
 def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean validation AUC per (run, setting) from logged fold scores."""
     d = _dedup(_scores(spark, base_dir).where(F.col("split") == "validation"))
-    fold_auc = metrics.auc_exact(d, ["run_id", "setting_id", "fold"], SCORE)
+    fold_auc = metrics.auc_exact(d, ["run_id", "setting_id", "fold"], _p1())
     per = fold_auc.groupBy("run_id", "setting_id").agg(
         F.count("auc").cast("int").alias("folds"), F.avg("auc").alias("mean_auc"))
     grid = tables.param_grid(spark, base_dir).select("setting_id", "model", "purpose").persist()
