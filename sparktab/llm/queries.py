@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import language_id, mix_sources
+from sparktab.llm import language_id, mix_sources, token_counts
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -27,3 +25,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a training mix takes of every document, sources weighing 5, 2 and 1 in turn."""
     return mix_sources.mix_plan(documents(spark, tables))
+
+
+def document_tokens(spark: SparkSession, tables: str, vocabulary_file: str | None = None,
+                    limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    counts = token_counts.count_tokens(documents(spark, tables), vocabulary_file or token_counts.default_vocabulary())
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
