@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import language_id, mix_sources, token_counts
+from sparktab.llm import language_id, mix_sources, quality, token_counts, toxicity
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -32,3 +32,21 @@ def document_tokens(spark: SparkSession, tables: str, vocabulary_file: str | Non
     """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
     counts = token_counts.count_tokens(documents(spark, tables), vocabulary_file or token_counts.default_vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    docs, labels = documents(spark, tables), read_table(spark, tables, "labels")
+    model = toxicity.fit_toxicity_model(docs, labels.where(fold("doc_id", 5) != 0))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from good documents that are not held out and unlabelled text."""
+    docs, labels = documents(spark, tables), read_table(spark, tables, "labels")
+    model = quality.fit_quality_model(docs, labels.where((fold("doc_id", 5) != 0) & (F.col("quality") == 1)))
+    return (quality.score_quality(docs, model)
+            .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
