@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import language_id, mix_sources, quality, token_counts, toxicity
+from sparktab.config import scratch_path
+from sparktab.llm import language_id, mix_sources, quality, token_counts, toxicity, warc
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -50,3 +51,16 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return (quality.score_quality(docs, model)
             .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as it comes back from WARC archives: size, digest, and the page that holds its payload."""
+    path = scratch_path(spark, "warc")
+    warc.write_captures(read_table(spark, tables, "pages"), path)
+    found, stored = F.col("response"), F.col("response.type") == "response"
+    return warc.read_captures(spark, path).select(
+        F.col("capture_id").cast("long").alias("page_id"),
+        F.when(stored, F.octet_length(found["payload"]).cast("long")).otherwise(found["payload_bytes"]).alias("payload_bytes"),
+        F.when(stored, F.sha2(found["payload"], 256)).otherwise(found["digest"]).alias("payload_digest"),
+        found["type"].alias("record_type"),
+        F.regexp_extract(found["refers_to"], r"capture:(.*):response", 1).cast("long").alias("refers_to"))
