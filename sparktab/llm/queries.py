@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.config import scratch_path
-from sparktab.llm import language_id, mix_sources, quality, token_counts, toxicity, warc
+from sparktab.llm import decontaminate, language_id, mix_sources, quality, token_counts, toxicity, warc
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
         F.when(stored, F.sha2(found["payload"], 256)).otherwise(found["digest"]).alias("payload_digest"),
         found["type"].alias("record_type"),
         F.regexp_extract(found["refers_to"], r"capture:(.*):response", 1).cast("long").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how similar the passage is."""
+    return decontaminate.find_benchmark_items(documents(spark, tables), read_table(spark, tables, "benchmark"))
