@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.config import scratch_path
-from sparktab.llm import decontaminate, language_id, mix_sources, quality, token_counts, toxicity, warc
+from sparktab.llm import decontaminate, language_id, minhash_dedup, mix_sources, quality, token_counts, toxicity, warc
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -69,3 +69,9 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how similar the passage is."""
     return decontaminate.find_benchmark_items(documents(spark, tables), read_table(spark, tables, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs; the first of each group is kept."""
+    groups = minhash_dedup.near_duplicates(documents(spark, tables), width=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
