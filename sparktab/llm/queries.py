@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.config import scratch_path
-from sparktab.llm import decontaminate, language_id, minhash_dedup, mix_sources, quality, token_counts, toxicity, warc
+from sparktab.llm import (decontaminate, embedding_dedup, language_id, minhash_dedup, mix_sources, quality, token_counts,
+                          toxicity, warc)
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -75,3 +76,9 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs; the first of each group is kept."""
     groups = minhash_dedup.near_duplicates(documents(spark, tables), width=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with equal label and cosine similarity of 0.98 or more; the first of each is kept."""
+    groups = embedding_dedup.near_duplicate_vectors(read_table(spark, tables, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
