@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.config import scratch_path
-from sparktab.llm import (decontaminate, embedding_dedup, language_id, minhash_dedup, mix_sources, quality, token_counts,
-                          toxicity, warc)
+from sparktab.llm import (decontaminate, embedding_dedup, language_id, minhash_dedup, mix_sources, quality, suffix_dedup,
+                          token_counts, toxicity, warc)
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
@@ -82,3 +82,11 @@ def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of embeddings with equal label and cosine similarity of 0.98 or more; the first of each is kept."""
     groups = embedding_dedup.near_duplicate_vectors(read_table(spark, tables, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the bytes of any 200-byte string that stands anywhere else as well."""
+    left = suffix_dedup.remove_repeats(documents(spark, tables), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return left.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,4 +15,6 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    # Shuffle files stay on disk until the JVM collects the plan that wrote them, which may take it long.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
