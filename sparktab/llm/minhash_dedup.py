@@ -9,7 +9,9 @@ whose sketches come close are confirmed on their full shingle sets.
 
 A large node can be large because its texts are all near copies of each other,
 which no token splits. So small random blocks of every large node are compared
-as well, and a node whose texts are all linked that way does not branch.
+as well; texts linked that way need no further comparison with each other, and a
+node of nothing else does not branch. What still stays together from level to
+level is little, so each level compares nodes of up to four times as many texts.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ HASH_BITS = 46
 HASH_BYTES = 6
 TOKENS = 64
 TREES = 8
+#: Largest node compared as a whole at the first level, and its growth per level.
 NODE_TEXTS = 64
+NODE_GROWTH = 4
 #: Pairs are candidates with so many equal tokens below the share expected: four standard deviations.
 DEVIATIONS = 4
 MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -104,9 +108,9 @@ def branches(share: float):
 
 
 def compare(least: int):
-    """Rows (block, id, tokens, large) sorted by block to the pairs (a, b, equal) with enough equal tokens.
+    """Rows (block, id, tokens, large, label) sorted by block to the pairs (a, b, equal) with enough equal tokens.
 
-    In blocks of large nodes each text keeps one partner, which is enough to link them.
+    Texts with one label are linked already. In blocks of large nodes each text keeps one partner, which is enough to link them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -121,12 +125,13 @@ def compare(least: int):
             if not end:
                 continue
             block, ids, large = block[:end], table["id"].to_numpy()[:end], table["large"].to_numpy()[:end]
+            label = table["label"].to_numpy()[:end]
             tokens, linked = token_matrix(table["tokens"].slice(0, end)), np.zeros(end, bool)
             for step in range(1, end):
                 first = np.flatnonzero(block[step:] == block[:-step])
                 if not len(first):
                     break
-                first = first[~(large[first] & linked[first + step])]
+                first = first[(label[first] != label[first + step]) & ~(large[first] & linked[first + step])]
                 equal = (tokens[first] == tokens[first + step]).sum(axis=1)
                 first, equal = first[equal >= least], equal[equal >= least]
                 linked[first + step] = True
@@ -139,25 +144,27 @@ def candidates(sketches: DataFrame, share: float) -> DataFrame:
     """Pairs (a < b) that came together in a node and have close sketches."""
     least = int(TOKENS * share - DEVIATIONS * (TOKENS * share * (1 - share)) ** 0.5)
     sure = int(TOKENS * (1 + share) / 2)
-    rows, found, labels = sketches.select(F.lit(None).cast("long").alias("node"), "id", "tokens"), [], None
+    rows, found, limit = sketches.select(F.lit(None).cast("long").alias("node"), "id", "tokens"), [], NODE_TEXTS
+    labelled = sketches.select("id", F.col("id").alias("label"))
     while True:
-        children = materialise(rows.mapInArrow(branches(share), "node long, id long"), "paths")
-        sizes = children.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        if labels is not None:
-            # Nodes within one component have nothing left to find.
-            sizes = (children.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")).groupBy("node")
-                     .agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").drop("x", "y"))
-        sized = materialise(children.join(materialise(sizes, "node-sizes"), "node").join(sketches.select("id", "tokens"), "id"), "nodes")
-        part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / NODE_TEXTS))
-        blocks = sized.select(F.when(F.col("n") <= NODE_TEXTS, F.col("node")).otherwise(F.xxhash64("node", part)).alias("block"),
-                              "id", "tokens", (F.col("n") > NODE_TEXTS).alias("large"))
+        children = materialise(rows.mapInArrow(branches(share), "node long, id long").join(labelled, "id"), "paths")
+        # Nodes within one component have nothing left to find.
+        sizes = materialise(children.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
+                            .where("x != y").select("node", "n"), "node-sizes")
+        sized = materialise(children.join(sizes, "node").join(sketches.select("id", "tokens"), "id"), "nodes")
+        large = F.col("n") > limit
+        part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / limit))
+        blocks = sized.select(F.when(large, F.xxhash64("node", part)).otherwise(F.col("node")).alias("block"),
+                              "id", "tokens", large.alias("large"), "label")
         found.append(materialise(blocks.repartition("block").sortWithinPartitions("block", "id")
                                  .mapInArrow(compare(least), "a long, b long, equal long").distinct(), "pairs"))
-        rows = sized.where(F.col("n") > NODE_TEXTS).select("node", "id", "tokens")
+        rows = sized.where(large).select("node", "id", "tokens")
         if rows.isEmpty():
             return reduce(DataFrame.unionByName, found).select("a", "b").distinct()
-        near = reduce(DataFrame.unionByName, found).where(F.col("equal") >= sure)
-        labels = materialise(connected_components(near).withColumnRenamed("component_id", "label"), "labels")
+        near = connected_components(reduce(DataFrame.unionByName, found).where(F.col("equal") >= sure))
+        labelled = materialise(sketches.join(near, "id", "left")
+                               .select("id", F.coalesce("component_id", "id").alias("label")), "labels")
+        limit *= NODE_GROWTH
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
