@@ -24,7 +24,7 @@ from sparktab.llm.storage import materialise
 TILE = 512
 #: Larger buckets are dealt out in parts, and every two parts meet in a task of their own.
 BUCKET_ROWS = 4096
-MISSED = 1e-4
+MISSED = 1e-6
 
 
 def plan_tables(rows: int, threshold: float) -> tuple[int, int]:
