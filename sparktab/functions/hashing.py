@@ -34,4 +34,6 @@ def row_fingerprint(*cols) -> Column:
     streaming de-duplication state.
     """
     c = [F.col(x) if isinstance(x, str) else x for x in cols]
+    # Hashes skip nulls, so which columns are null is hashed as well.
+    c += [x.isNull() for x in c]
     return F.struct(F.xxhash64(*c).alias("h1"), F.xxhash64(F.lit("fp2"), *c).alias("h2"))

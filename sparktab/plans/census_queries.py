@@ -80,11 +80,10 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-class parts (each class, then rows of neither) recombined, repeats kept."""
+    """The parts of the two classes recombined, repeats kept; rows of neither class belong to no part."""
     df = census_scan(spark, base_dir)
     income = F.col(schemas.TARGET)
     parts = [df.where(income == c) for c in schemas.CLASSES]
-    parts.append(df.where(~F.coalesce(income.isin(*schemas.CLASSES), F.lit(False))))
     return split.union_all(parts)
 
 
@@ -223,7 +222,7 @@ PREVIEW_SQL = ("SELECT * FROM census_records ORDER BY record_id NULLS FIRST, rec
                + ", ".join(f"{c} NULLS FIRST" for c in _CENSUS_COLS if c not in ("record_id", "received_at"))
                + " LIMIT 20")
 
-UNION_ALL_SQL = "SELECT * FROM census_records"
+UNION_ALL_SQL = "SELECT * FROM census_records WHERE income IN ('>50K', '<=50K')"
 
 BATCH_QUALITY_REPORT_SQL = (
     "WITH r AS (SELECT *, "

@@ -123,16 +123,12 @@ def select_features_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vector_densify(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encoded vectors in compressed form, densified to arrays and rebuilt without loss."""
+    """Encoded vectors in compressed form, as dense arrays of all slots, with the non-zero ones counted."""
     enc, model = encoded(spark, base_dir)
-    compressed = enc.select("record_id", "split", "features", to_vector("features").alias("v"))
     from pyspark.ml.functions import vector_to_array
-    dense = compressed.select("record_id", "split", "v", vector_to_array("v").alias("dense"))
-    back = dense.withColumn("rebuilt", to_vector("dense"))
-    return back.select(
-        "record_id", "split", F.size("dense").alias("size"),
-        F.size(F.filter("dense", lambda x: x != 0.0)).alias("non_zero"),
-        "dense", (F.col("dense") == vector_to_array("rebuilt")).alias("same"))
+    dense = enc.select("record_id", vector_to_array(to_vector("features")).alias("dense"))
+    return dense.select("record_id", F.size("dense").alias("size"), "dense",
+                        F.size(F.filter("dense", lambda x: x != 0.0)).alias("nonzero_count"))
 
 
 # SQL statements of the same results, for checking against an independent engine.

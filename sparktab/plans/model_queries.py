@@ -136,8 +136,8 @@ def training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     for purpose in ("benchmark", "base"):
         sid, est = models.preset(p.grid, "logistic_regression", purpose)
         s = est.fit(p.train).summary
-        rows.append((purpose, sid, int(s.totalIterations), float(s.accuracy), float(s.areaUnderROC)))
-    return spark.createDataFrame(rows, "preset string, setting_id bigint, iterations int, "
+        rows.append((sid, int(s.totalIterations), float(s.accuracy), float(s.areaUnderROC)))
+    return spark.createDataFrame(rows, "setting_id bigint, iterations int, "
                                        "train_accuracy double, train_auc double")
 
 

@@ -102,7 +102,7 @@ def threshold_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = RUN_SPLIT + ["threshold"]
     acc = metrics.accuracy(cut, groups)
     f1 = metrics.weighted_f1(cut, groups)
-    return acc.join(f1, groups, "left").select(*groups, "rows", "accuracy", "weighted_f1")
+    return acc.join(f1, groups, "left").select(*groups, "accuracy", "weighted_f1")
 
 
 def stack_meta_features(spark: SparkSession, base_dir: str,
