@@ -2,16 +2,17 @@
 
 Texts with equal shingle sets are joined first. The others go down several
 independent trees. A node holds texts that agreed in all minwise tokens chosen
-on the path to it; nodes of few texts are compared pair by pair, larger ones
-branch on further tokens, 1 / similarity of them on average, so that a similar
-pair is expected to stay together in some branch however deep it goes. Pairs
-whose sketches come close are confirmed on their full shingle sets.
-
-A large node can be large because its texts are all near copies of each other,
-which no token splits. So small random blocks of every large node are compared
-as well; texts linked that way need no further comparison with each other, and a
-node of nothing else does not branch. What still stays together from level to
-level is little, so each level compares nodes of up to four times as many texts.
+on the path to it, and branches on further tokens, 1 / similarity of them on
+average, so that a similar pair is expected to stay together in some branch
+however deep it goes. On each path the first node of few texts is compared pair
+by pair. Pairs whose sketches come close are confirmed on their full shingle sets.
+
+A node can stay large because its texts are near copies of each other, which no
+token splits. So small random blocks of every large node are compared as well,
+and texts linked that way need no further comparison with each other. What a
+large node has besides its main group is compared with the whole node, in tiles
+of bounded size, once it is at most a thousand texts; other large nodes go on
+branching, and after the last turn they are compared in tiles too.
 """
 
 from __future__ import annotations
@@ -34,11 +35,15 @@ HASH_BITS = 46
 HASH_BYTES = 6
 TOKENS = 64
 TREES = 8
-#: Largest node compared as a whole at the first level, and its growth per level.
+#: Largest node compared as a whole, and most texts outside a large node's main group that all its texts are compared with.
 NODE_TEXTS = 64
-NODE_GROWTH = 4
-#: Pairs are candidates with so many equal tokens below the share expected: four standard deviations.
-DEVIATIONS = 4
+REST_TEXTS = 1024
+#: Levels that all paths go down at once, and how often large nodes go down so many more.
+LEVELS = 3
+TURNS = 8
+#: Standard deviations of equal tokens below the share expected of a candidate, and above it to skip other comparisons.
+BELOW = 4
+ABOVE = 3
 MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -89,28 +94,38 @@ def token_matrix(column: pa.Array) -> np.ndarray:
 
 
 def branches(share: float):
-    """Rows (node, id, tokens) to (node, id) one level down; without a node, to the roots' children."""
+    """Rows (node, id, tokens, label) to the nodes of the next levels, each with its parent; a null node is the root."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, rows = token_matrix(batch.column("tokens")).astype(np.uint64), np.arange(len(batch))
-            if batch.column("node").null_count:
-                chosen = [(rows, np.full(len(rows), mix(np.uint64([t]))[0]), t) for t in range(TREES)]
+            tokens, at, root = token_matrix(batch.column("tokens")).astype(np.uint64), np.arange(len(batch)), batch.column("node").null_count
+            if root:
+                tree = np.repeat(np.arange(TREES, dtype=np.uint64), len(batch))
+                at, node = np.tile(at, TREES), mix(tree)
             else:
                 node = batch.column("node").to_numpy().view(np.uint64)
-                second = np.flatnonzero(mix(node + np.uint64(1)) % np.uint64(1000) < 1000 * (1 / share - 1))
-                chosen = [(r, node[r], (mix(node[r] + np.uint64(2 + k)) % np.uint64(TOKENS)).astype(np.int64))
-                          for k, r in enumerate((rows, second))]
-            for at, node, token in chosen:
-                child = mix(mix(node + np.uint64(7) * np.asarray(token, np.uint64)) + tokens[at, token])
-                yield pa.RecordBatch.from_arrays([pa.array(child.view(np.int64)), batch.column("id").take(pa.array(at))], ["node", "id"])
+            for depth in range(1, LEVELS + 1):
+                if root and depth == 1:
+                    branch, token = np.zeros(len(at), np.uint64), tree
+                else:
+                    second = np.flatnonzero(mix(node + np.uint64(1)) % np.uint64(1000) < 1000 * (1 / share - 1))
+                    branch = np.repeat(np.arange(2, dtype=np.uint64), [len(at), len(second)])
+                    at, node = np.append(at, at[second]), np.append(node, node[second])
+                    token = mix(node + np.uint64(2) + branch) % np.uint64(TOKENS)
+                child = mix(mix(node + np.uint64(7) * token + (branch << np.uint64(32))) + tokens[at, token.astype(np.int64)])
+                rows = pa.array(at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node.view(np.int64)), pa.array(child.view(np.int64)), pa.array(np.full(len(at), depth, np.int32)),
+                     batch.column("id").take(rows), batch.column("label").take(rows)], ["parent", "node", "depth", "id", "label"])
+                node = child
 
     return run
 
 
-def compare(least: int):
-    """Rows (block, id, tokens, large, label) sorted by block to the pairs (a, b, equal) with enough equal tokens.
+def compare(least: int, sure: int):
+    """Rows (block, side, id, tokens, large, label) sorted by block and side to the pairs (a, b, equal) with enough equal tokens.
 
-    Texts with one label are linked already. In blocks of large nodes each text keeps one partner, which is enough to link them.
+    Texts with one label are linked already. Where sides are given, only texts of different sides meet.
+    In blocks of large nodes each text keeps one sure partner, which is enough to link near copies.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -120,51 +135,81 @@ def compare(least: int):
                 continue
             table = pa.Table.from_batches(parts).combine_chunks()
             block = table["block"].to_numpy()
-            end = len(block) if batch is None else int(np.searchsorted(block, block[-1]))
+            end = len(block) if batch is None else int(np.flatnonzero(block == block[-1])[0])
             rest = table.slice(end).combine_chunks().to_batches()[0] if end < len(block) else None
             if not end:
                 continue
-            block, ids, large = block[:end], table["id"].to_numpy()[:end], table["large"].to_numpy()[:end]
-            label = table["label"].to_numpy()[:end]
-            tokens, linked = token_matrix(table["tokens"].slice(0, end)), np.zeros(end, bool)
+            block, side, ids, label, large = (table[c].to_numpy()[:end] for c in ("block", "side", "id", "label", "large"))
+            tokens, linked, needed = token_matrix(table["tokens"].slice(0, end)), np.zeros(end, bool), np.where(large, sure, least)
             for step in range(1, end):
                 first = np.flatnonzero(block[step:] == block[:-step])
                 if not len(first):
                     break
-                first = first[(label[first] != label[first + step]) & ~(large[first] & linked[first + step])]
-                equal = (tokens[first] == tokens[first + step]).sum(axis=1)
-                first, equal = first[equal >= least], equal[equal >= least]
-                linked[first + step] = True
-                yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(ids[first + step]), pa.array(equal)], ["a", "b", "equal"])
+                other = first + step
+                meet = (label[first] != label[other]) & ~(large[first] & linked[other]) & ((side[first] == 0) | (side[first] != side[other]))
+                first, other = first[meet], other[meet]
+                equal = (tokens[first] == tokens[other]).sum(axis=1)
+                close = equal >= needed[first]
+                first, other, equal = first[close], other[close], equal[close]
+                linked[other] = True
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[first], ids[other])), pa.array(np.maximum(ids[first], ids[other])),
+                                                  pa.array(equal)], ["a", "b", "equal"])
 
     return run
 
 
+def tiles(texts: DataFrame) -> DataFrame:
+    """Blocks in which each text outside the main group of its node meets every text of the node.
+
+    ``texts`` has the node's size ``n``, its texts outside the main group, ``few``, and that group's label ``main``.
+    """
+    lines, columns = (F.ceil(F.col(c) / NODE_TEXTS) for c in ("few", "n"))
+    line, column = F.pmod(F.xxhash64("id", F.lit(1)), lines), F.pmod(F.xxhash64("id", F.lit(2)), columns)
+    few = texts.where("label != main").select("*", line.alias("line"), F.explode(F.sequence(F.lit(0).cast("long"), columns - 1)).alias("column"), F.lit(1).alias("side"))
+    whole = texts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), lines - 1)).alias("line"), column.alias("column"), F.lit(2).alias("side"))
+    return few.unionByName(whole).select(F.xxhash64("node", "line", "column").alias("block"), "side", "id", "tokens",
+                                         F.lit(False).alias("large"), "label")
+
+
 def candidates(sketches: DataFrame, share: float) -> DataFrame:
     """Pairs (a < b) that came together in a node and have close sketches."""
-    least = int(TOKENS * share - DEVIATIONS * (TOKENS * share * (1 - share)) ** 0.5)
-    sure = int(TOKENS * (1 + share) / 2)
-    rows, found, limit = sketches.select(F.lit(None).cast("long").alias("node"), "id", "tokens"), [], NODE_TEXTS
-    labelled = sketches.select("id", F.col("id").alias("label"))
-    while True:
-        children = materialise(rows.mapInArrow(branches(share), "node long, id long").join(labelled, "id"), "paths")
-        # Nodes within one component have nothing left to find.
-        sizes = materialise(children.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-                            .where("x != y").select("node", "n"), "node-sizes")
-        sized = materialise(children.join(sizes, "node").join(sketches.select("id", "tokens"), "id"), "nodes")
-        large = F.col("n") > limit
-        part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / limit))
-        blocks = sized.select(F.when(large, F.xxhash64("node", part)).otherwise(F.col("node")).alias("block"),
-                              "id", "tokens", large.alias("large"), "label")
-        found.append(materialise(blocks.repartition("block").sortWithinPartitions("block", "id")
-                                 .mapInArrow(compare(least), "a long, b long, equal long").distinct(), "pairs"))
-        rows = sized.where(large).select("node", "id", "tokens")
-        if rows.isEmpty():
-            return reduce(DataFrame.unionByName, found).select("a", "b").distinct()
+    spread = (TOKENS * share * (1 - share)) ** 0.5
+    least, sure = int(TOKENS * share - BELOW * spread), min(TOKENS, int(TOKENS * share + ABOVE * spread))
+
+    def close_pairs(blocks: DataFrame) -> DataFrame:
+        return materialise(blocks.repartition("block").sortWithinPartitions("block", "side", "id")
+                           .mapInArrow(compare(least, sure), "a long, b long, equal long").distinct(), "pairs")
+
+    texts, found = sketches.select("id", "tokens"), []
+    rows = texts.select(F.lit(None).cast("long").alias("node"), "id", "tokens", F.col("id").alias("label"))
+    for turn in range(1, TURNS + 1):
+        paths = rows.mapInArrow(branches(share), "parent long, node long, depth int, id long, label long")
+        # Nodes within one linked group have nothing left to find.
+        nodes = materialise(paths.groupBy("node").agg(F.min("parent").alias("parent"), F.min("depth").alias("depth"), F.count("*").alias("n"),
+                                                      F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").drop("x", "y"), "nodes")
+        large = F.col("n") > NODE_TEXTS
+        split = nodes.where(large).select(F.col("node").alias("parent"), F.lit(True).alias("split"))
+        ends = (nodes.join(split, "parent", "left").where((~large | (F.col("depth") == LEVELS)) & ((F.col("depth") == 1) | F.col("split")))
+                .select("node", "n"))
+        members = materialise(paths.select("node", "id", "label").join(ends, "node").join(texts, "id"), "members")
+        part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / NODE_TEXTS))
+        found.append(close_pairs(members.select(F.when(large, F.xxhash64("node", part)).otherwise(F.col("node")).alias("block"),
+                                                F.lit(0).alias("side"), "id", "tokens", large.alias("large"), "label")))
+        if members.where(large).isEmpty():
+            break
         near = connected_components(reduce(DataFrame.unionByName, found).where(F.col("equal") >= sure))
-        labelled = materialise(sketches.join(near, "id", "left")
-                               .select("id", F.coalesce("component_id", "id").alias("label")), "labels")
-        limit *= NODE_GROWTH
+        kept = materialise(members.where(large).select("node", "id", "tokens").join(near, "id", "left")
+                           .select("node", "id", "tokens", F.coalesce("component_id", "id").alias("label")), "large-nodes")
+        groups = kept.groupBy("node", "label").agg(F.count("*").alias("size"))
+        mixed = materialise(groups.groupBy("node").agg(F.sum("size").alias("n"), F.max(F.struct("size", "label")).alias("top"))
+                            .select("node", "n", (F.col("n") - F.col("top.size")).alias("few"), F.col("top.label").alias("main"))
+                            .where("few > 0"), "mixed-nodes")
+        settled = F.lit(turn == TURNS) | (F.col("few") <= REST_TEXTS)
+        found.append(close_pairs(tiles(kept.join(mixed.where(settled), "node"))))
+        if mixed.where(~settled).isEmpty():
+            break
+        rows = kept.join(mixed.where(~settled).select("node"), "node")
+    return reduce(DataFrame.unionByName, found).select("a", "b").where("a != b").distinct()
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -224,11 +269,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one_each = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = materialise(confirm(one_each, sets, percent), "links")
     labels = materialise(connected_components(links), "labels")
-    apart = (pairs.join(labels.select(F.col("id").alias("a"), F.col("component_id").alias("x")), "a", "left")
-             .join(labels.select(F.col("id").alias("b"), F.col("component_id").alias("y")), "b", "left")
-             .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
-    more = materialise(confirm(apart, sets, percent), "links")
-    found = materialise(connected_components(links.unionByName(more)), "components").withColumnRenamed("id", "first")
+    apart = materialise(
+        pairs.join(labels.select(F.col("id").alias("a"), F.col("component_id").alias("x")), "a", "left")
+        .join(labels.select(F.col("id").alias("b"), F.col("component_id").alias("y")), "b", "left")
+        .select("a", "b", F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y")).where("x != y"), "apart")
+    more = materialise(confirm(apart.select("a", "b"), sets, percent), "links")
+    joined = connected_components(apart.join(more, ["a", "b"]).select(F.col("x").alias("a"), F.col("y").alias("b")))
+    found = (labels.select(F.col("id").alias("first"), F.col("component_id").alias("group"))
+             .join(joined.select(F.col("id").alias("group"), F.col("component_id").alias("whole")), "group", "full")
+             .select(F.coalesce("first", "group").alias("first"), F.coalesce("whole", "group").alias("component_id")))
     component = materialise(classes.join(found, "first", "left")
                             .select(*equal, F.coalesce("component_id", "first").alias("component_id")), "components")
     return (all_sketches.select("id", *equal).join(component, equal, "left")
