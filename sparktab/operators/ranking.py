@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sparktab.operators.joins import join_small
 
 BUCKETS = 1 << 16
 
@@ -28,10 +27,10 @@ def hash_rank(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols: l
     hist = tagged.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = hist.select(*group_cols, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
-                          F.sum("__n").over(Window.partitionBy(*group_cols)).alias("__size")).persist()
+                          F.sum("__n").over(Window.partitionBy(*group_cols)).alias("__size"))
     inside = Window.partitionBy(*group_cols, "__bucket").orderBy(F.col(u_col), *[F.col(c) for c in tiebreak_cols])
     local = tagged.withColumn("__local", F.row_number().over(inside))
-    ranked = join_small(local, offsets, group_cols + ["__bucket"], "inner")
+    ranked = local.join(offsets, group_cols + ["__bucket"], "inner")
     ranked = ranked.withColumn(rank_col, F.col("__off") + F.col("__local"))
     if size_col:
         ranked = ranked.withColumn(size_col, F.col("__size"))
@@ -42,6 +41,6 @@ def flag_lowest(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols:
                 quotas: DataFrame, quota_col: str = "quota", flag_col: str = "in_quota") -> DataFrame:
     """Add ``flag_col``: true for the ``quota`` rows of each group lowest in (u, tiebreak)."""
     ranked = hash_rank(df, group_cols, u_col, tiebreak_cols, "__rank")
-    q = quotas.select(*group_cols, F.col(quota_col).alias("__q")).persist()
-    out = join_small(ranked, q, group_cols, "left")
+    q = quotas.select(*group_cols, F.col(quota_col).alias("__q"))
+    out = ranked.join(q, group_cols, "left")
     return out.withColumn(flag_col, F.coalesce(F.col("__rank") <= F.col("__q"), F.lit(False))).drop("__rank", "__q")

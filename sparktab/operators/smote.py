@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from sparktab.functions.hashing import keyed_uniform
 from sparktab.operators import neighbors as nb
-from sparktab.operators.joins import join_small
 from sparktab.operators.ranking import flag_lowest
 
 
@@ -40,7 +39,7 @@ def smote(df: DataFrame, id_col: str, label_col: str, vec_col: str, k: int = 5,
                                    f"{label_col} {dict(rows.dtypes)[label_col]}, quota long, base long")
     keyed = growing.withColumn("__u", keyed_uniform(f"smote-extra-{seed}", id_col))
     flagged = flag_lowest(keyed, [label_col], "__u", [id_col], quotas.select(label_col, "quota"))
-    flagged = join_small(flagged, quotas.select(label_col, "base").persist(), [label_col], "left")
+    flagged = flagged.join(quotas.select(label_col, "base"), [label_col], "left")
     counts = flagged.withColumn("__s", F.col("base") + F.col("in_quota").cast("long")).where(F.col("__s") > 0)
     samples = (counts.join(lists, id_col, "inner")
                .select(id_col, label_col, vec_col, "__nbrs",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparktab.functions.vectors import class_probability
 from sparktab.operators import metrics
-from sparktab.operators.joins import join_small
 from sparktab.sources import tables
 
 GROUP = ["run_id", "model", "split", "fold", "setting_id"]
@@ -129,8 +128,8 @@ def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
     fold_auc = metrics.auc_exact(d, ["run_id", "setting_id", "fold"], _p1())
     per = fold_auc.groupBy("run_id", "setting_id").agg(
         F.count("auc").cast("int").alias("folds"), F.avg("auc").alias("mean_auc"))
-    grid = tables.param_grid(spark, base_dir).select("setting_id", "model", "purpose").persist()
-    return join_small(per, grid, "setting_id", "left").select(
+    grid = tables.param_grid(spark, base_dir).select("setting_id", "model", "purpose")
+    return per.join(grid, "setting_id", "left").select(
         "run_id", "setting_id", "model", "purpose", "folds", "mean_auc")
 
 
