@@ -4,7 +4,9 @@ Texts with equal shingle sets are joined first. The others go down several
 independent trees. A node holds texts that agreed in all minwise tokens chosen
 on the path to it, and branches on further tokens, 1 / similarity of them on
 average, so that a similar pair is expected to stay together in some branch
-however deep it goes. On each path the first node of few texts is compared pair
+however deep it goes. As that expectation gathers in ever fewer pairs, nodes that
+go deeper start several independent subtrees, as many as a pair at the threshold
+needs to stay together somewhere with the stated recall. On each path the first node of few texts is compared pair
 by pair. Pairs whose sketches come close are confirmed on their full shingle sets.
 
 A node can stay large because its texts are near copies of each other, which no
@@ -20,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,8 @@ CODES = byte_codes(WHITE_SPACE)
 HASH_BITS = 46
 HASH_BYTES = 6
 TOKENS = 64
-TREES = 8
+#: Share of the pairs just at the threshold that stay together in some branch, down to the deepest level.
+RECALL = 0.99
 #: Largest node compared as a whole, and most texts outside a large node's main group that all its texts are compared with.
 NODE_TEXTS = 64
 REST_TEXTS = 1024
@@ -93,19 +97,46 @@ def token_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
 
-def branches(share: float):
-    """Rows (node, id, tokens, label) to the nodes of the next levels, each with its parent; a null node is the root."""
+def tree_counts(share: float) -> list[int]:
+    """How many trees start at the root, and how many subtrees at each node that goes on, turn by turn.
+
+    They are the fewest with which the part of lost pairs allowed grows evenly with the turns. Of two texts
+    with similarity ``share`` the number of equal tokens is binomial, and each count has its own chance of loss.
+    """
+    equal = np.arange(TOKENS + 1)
+    weight = np.array([comb(TOKENS, k) * share**k * (1 - share) ** (TOKENS - k) for k in range(TOKENS + 1)])
+    counts: list[int] = []
+
+    def lost() -> float:
+        chance = np.zeros(TOKENS + 1)
+        for turn in reversed(range(len(counts))):
+            for depth in range(LEVELS, 0, -1):
+                second = 0 if turn == 0 and depth == 1 else min(1, 1 / share - 1)
+                chance = 1 - equal / TOKENS * (1 - chance)
+                chance = (1 - second) * chance + second * chance**2
+            chance = chance ** counts[turn]
+        return float(weight @ chance)
+
+    for turn in range(1, TURNS + 1):
+        counts.append(1)
+        while lost() > (1 - RECALL) * turn / TURNS:
+            counts[-1] += 1
+    return counts
+
+
+def branches(share: float, trees: int):
+    """Rows (node, id, tokens, label) to the nodes of the next levels of ``trees`` trees below each node, with their parents.
+
+    A null node is the root.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, at, root = token_matrix(batch.column("tokens")).astype(np.uint64), np.arange(len(batch)), batch.column("node").null_count
-            if root:
-                tree = np.repeat(np.arange(TREES, dtype=np.uint64), len(batch))
-                at, node = np.tile(at, TREES), mix(tree)
-            else:
-                node = batch.column("node").to_numpy().view(np.uint64)
+            tree, at = np.repeat(np.arange(trees, dtype=np.uint64), len(batch)), np.tile(at, trees)
+            node = mix(tree) if root else mix(np.tile(batch.column("node").to_numpy().view(np.uint64), trees) + (tree << np.uint64(40)))
             for depth in range(1, LEVELS + 1):
                 if root and depth == 1:
-                    branch, token = np.zeros(len(at), np.uint64), tree
+                    branch, token = np.zeros(len(at), np.uint64), tree % np.uint64(TOKENS)
                 else:
                     second = np.flatnonzero(mix(node + np.uint64(1)) % np.uint64(1000) < 1000 * (1 / share - 1))
                     branch = np.repeat(np.arange(2, dtype=np.uint64), [len(at), len(second)])
@@ -182,8 +213,8 @@ def candidates(sketches: DataFrame, share: float) -> DataFrame:
 
     texts, found = sketches.select("id", "tokens"), []
     rows = texts.select(F.lit(None).cast("long").alias("node"), "id", "tokens", F.col("id").alias("label"))
-    for turn in range(1, TURNS + 1):
-        paths = rows.mapInArrow(branches(share), "parent long, node long, depth int, id long, label long")
+    for turn, trees in enumerate(tree_counts(share), 1):
+        paths = rows.mapInArrow(branches(share, trees), "parent long, node long, depth int, id long, label long")
         # Nodes within one linked group have nothing left to find.
         nodes = materialise(paths.groupBy("node").agg(F.min("parent").alias("parent"), F.min("depth").alias("depth"), F.count("*").alias("n"),
                                                       F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").drop("x", "y"), "nodes")
