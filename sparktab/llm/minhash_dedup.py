@@ -11,7 +11,7 @@ by pair. Pairs whose sketches come close are confirmed on their full shingle set
 
 A node can stay large because its texts are near copies of each other, which no
 token splits. So small random blocks of every large node are compared as well,
-and texts linked that way need no further comparison with each other. What a
+and texts linked that way, on their full shingle sets, need no further comparison with each other. What a
 large node has besides its main group is compared with the whole node, in tiles
 of bounded size, once it is at most a thousand texts; other large nodes go on
 branching, and after the last turn they are compared in tiles too.
@@ -202,8 +202,20 @@ def tiles(texts: DataFrame) -> DataFrame:
                                          F.lit(False).alias("large"), "label")
 
 
-def candidates(sketches: DataFrame, share: float) -> DataFrame:
+def one_each(pairs: DataFrame) -> DataFrame:
+    """For each later text of ``pairs`` the one with its smallest partner, which links most of a group of near copies."""
+    return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+
+
+def sets_of(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of all texts in ``pairs``."""
+    ends = materialise(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    return materialise(full_sets(docs.join(ends, "id", "left_semi"), width), "shingle-sets")
+
+
+def candidates(sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a < b) that came together in a node and have close sketches."""
+    share = percent / 100
     spread = (TOKENS * share * (1 - share)) ** 0.5
     least, sure = int(TOKENS * share - BELOW * spread), min(TOKENS, int(TOKENS * share + ABOVE * spread))
 
@@ -211,7 +223,7 @@ def candidates(sketches: DataFrame, share: float) -> DataFrame:
         return materialise(blocks.repartition("block").sortWithinPartitions("block", "side", "id")
                            .mapInArrow(compare(least, sure), "a long, b long, equal long").distinct(), "pairs")
 
-    texts, found = sketches.select("id", "tokens"), []
+    texts, found, links, checked = sketches.select("id", "tokens"), [], [], 0
     rows = texts.select(F.lit(None).cast("long").alias("node"), "id", "tokens", F.col("id").alias("label"))
     for turn, trees in enumerate(tree_counts(share), 1):
         paths = rows.mapInArrow(branches(share, trees), "parent long, node long, depth int, id long, label long")
@@ -228,7 +240,11 @@ def candidates(sketches: DataFrame, share: float) -> DataFrame:
                                                 F.lit(0).alias("side"), "id", "tokens", large.alias("large"), "label")))
         if members.where(large).isEmpty():
             break
-        near = connected_components(reduce(DataFrame.unionByName, found).where(F.col("equal") >= sure))
+        # Equal tokens alone can mislead, and a text wrongly taken as linked would miss the texts it really matches.
+        likely = materialise(one_each(reduce(DataFrame.unionByName, found[checked:]).where(F.col("equal") >= sure)), "likely-links")
+        links.append(materialise(confirm(likely, sets_of(likely, docs, width), percent), "links"))
+        checked = len(found)
+        near = connected_components(reduce(DataFrame.unionByName, links))
         kept = materialise(members.where(large).select("node", "id", "tokens").join(near, "id", "left")
                            .select("node", "id", "tokens", F.coalesce("component_id", "id").alias("label")), "large-nodes")
         groups = kept.groupBy("node", "label").agg(F.count("*").alias("size"))
@@ -293,12 +309,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = ["n_shingles", "low", "high"]
     classes = materialise(all_sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("first")), "equal-sets")
     sketches = materialise(all_sketches.select("id", "tokens").join(classes.select(F.col("first").alias("id")), "id"), "distinct-sets")
-    pairs = materialise(candidates(sketches, percent / 100), "candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialise(full_sets(texts.join(materialise(ends, "candidate-ids"), "id", "left_semi"), width), "shingle-sets")
+    pairs = materialise(candidates(sketches, texts, width, percent), "candidates")
+    sets = sets_of(pairs, texts, width)
     # One partner each links most texts; after that only pairs that are still apart need their sets compared.
-    one_each = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = materialise(confirm(one_each, sets, percent), "links")
+    links = materialise(confirm(one_each(pairs), sets, percent), "links")
     labels = materialise(connected_components(links), "labels")
     apart = materialise(
         pairs.join(labels.select(F.col("id").alias("a"), F.col("component_id").alias("x")), "a", "left")
