@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.config import scratch_path
-from sparktab.llm import (decontaminate, embedding_dedup, language_id, minhash_dedup, mix_sources, quality, suffix_dedup,
-                          token_counts, toxicity, warc)
+from sparktab.llm import (decontaminate, embedding_dedup, filter_audit, language_id, minhash_dedup, mix_sources, quality,
+                          suffix_dedup, token_counts, toxicity, url_filter, warc)
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import read_table
 
+#: Sites whose pages are taken or left whatever the reputation of their host.
+SITE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents")
@@ -90,3 +93,16 @@ def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return left.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source at every place of every order, and the good and toxic texts lost."""
+    labels = (read_table(spark, tables, "labels").groupBy(F.col("doc_id").alias("id"))
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    failures = filter_audit.document_failures(documents(spark, tables)).join(labels, "id", "left")
+    return filter_audit.audit_filters(failures, "ABCDE", marks=["good", "toxic"])
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page with its host and path, and whether the site rules or the reputation of its host allow it."""
+    return url_filter.judge_pages(read_table(spark, tables, "pages"), SITE_RULES)
