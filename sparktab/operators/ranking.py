@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 
 BUCKETS = 1 << 16
+HASH_RANGE = (1 << 63) - 1
 
 
 def hash_rank(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols: list[str],
@@ -44,3 +45,40 @@ def flag_lowest(df: DataFrame, group_cols: list[str], u_col: str, tiebreak_cols:
     q = quotas.select(*group_cols, F.col(quota_col).alias("__q"))
     out = ranked.join(q, group_cols, "left")
     return out.withColumn(flag_col, F.coalesce(F.col("__rank") <= F.col("__q"), F.lit(False))).drop("__rank", "__q")
+
+
+def hash_cuts(hashes: DataFrame, share: float, tolerance: float = 2e-5) -> list[tuple]:
+    """(stratum, part, cut) such that a ``share`` of each part's rows has a hash up to ``cut``.
+
+    ``hashes`` holds ``stratum``, ``part`` and ``hash``, a non-negative long. Rows are only
+    counted: each pass is one small histogram, and the next one looks closer at
+    the bucket that holds the cut until it is one hash value or at most ``tolerance``
+    of its part. Parts' quotas are rounded so that they add up to the stratum's.
+    One row per part reaches the driver, so strata and parts must be few.
+    """
+    by_part = Window.partitionBy("stratum", "part")
+    cuts, ranges = [], None
+    while ranges is None or ranges:
+        if ranges is None:
+            rows = hashes.withColumn("bucket", F.expr(f"hash div {HASH_RANGE // BUCKETS + 1}"))
+        else:
+            found = hashes.sparkSession.createDataFrame(ranges, hashes.select("stratum", "part").schema.simpleString()[7:-1]
+                                                        + ",lo long,hi long,rest long,size long")
+            rows = (hashes.join(F.broadcast(found), ["stratum", "part"]).where(F.col("hash").between(F.col("lo"), F.col("hi")))
+                    .withColumn("bucket", F.expr(f"(hash - lo) div ((hi - lo) div {BUCKETS} + 1)")))
+        known = [F.first("rest").alias("rest"), F.first("size").alias("size")] if ranges else []
+        counts = rows.groupBy("stratum", "part", "bucket").agg(
+            F.count("*").alias("n"), F.min("hash").alias("lo"), F.max("hash").alias("hi"), *known)
+        if not ranges:
+            upto = F.sum("n").over(Window.partitionBy("stratum").orderBy("part"))
+            counts = (counts.withColumn("size", F.sum("n").over(by_part)).withColumn("upto", upto)
+                      .withColumn("rest", (F.round(F.col("upto") * share) - F.round((F.col("upto") - F.col("size")) * share)).cast("long")))
+        counts = counts.withColumn("before", F.sum("n").over(by_part.orderBy("bucket")) - F.col("n"))
+        ranges = []
+        for r in counts.where("before < rest and rest <= before + n").collect():
+            rest = r.rest - r.before
+            if r.lo < r.hi and r.n > max(1, tolerance * r.size):
+                ranges.append((r.stratum, r.part, r.lo, r.hi, rest, r.size))
+            else:
+                cuts.append((r.stratum, r.part, r.hi if 2 * rest >= r.n else r.lo - 1))
+    return cuts

@@ -1,8 +1,8 @@
 """Repeatable splits: weighted parts, stratified train/test, cross-validation folds.
 
 Membership is a range predicate on the keyed hash of the row key, so a row's
-part depends only on its key and the seed. Splitting is a narrow
-projection: no shuffle, no sort, the same answer at any partitioning.
+part depends only on its key and the seed, at any partitioning. Splitting moves
+no rows; only equal folds are cut by rank, which orders the keys.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sparktab import schemas
 from sparktab.functions.hashing import keyed_uniform
-from sparktab.operators.ranking import flag_lowest, hash_rank
+from sparktab.operators.ranking import hash_cuts, hash_rank
 
 
 def part_expr(u: Column, weights: list[float], names: list[str]) -> Column:
@@ -36,33 +36,37 @@ def random_split(df: DataFrame, key_cols, weights=(0.8, 0.2), seed=42, names=("a
     return df.withColumn(part_col, part_expr(keyed_uniform(seed, *keys), list(weights), list(names)))
 
 
+def missing_pattern(df: DataFrame, columns: list[str], marker: str = schemas.MISSING_MARKER) -> Column:
+    """Which of ``columns`` are missing in a row, as one bit each: null, or text that equals ``marker``."""
+    text = {c for c, t in df.dtypes if t == "string"}
+    missing = [F.col(c).isNull() | (F.col(c) == marker if c in text else F.lit(False)) for c in columns]
+    return sum((m.cast("int") * (1 << i) for i, m in enumerate(missing)), F.lit(0))
+
+
 def stratified_split(df: DataFrame, key_cols=None, target: str = schemas.TARGET, classes=None,
                      ratios=(0.8, 0.2), seed=42, split_col: str = "split",
-                     names=("train", "test")) -> DataFrame:
-    """Split each class by ``ratios`` exactly and recombine the class parts.
-
-    Within every class the rows are ordered by the seeded hash of their key
-    (all columns when ``key_cols`` is None) and the first ``round(ratio * n)``
-    go to the first part, so each class is cut in proportion to the row.
-    The quota is found from a hash histogram (see ``ranking.flag_lowest``),
-    never by sorting a class. Rows whose target is not one of ``classes`` (or
-    null, when ``classes`` is None) are in neither part.
+                     names=("train", "test"), within: Column | None = None) -> DataFrame:
+    """Cut each class by ``ratios`` and recombine the parts, with no shuffle of rows.
+
+    A row goes to the first part if the seeded hash of its key (all columns when
+    ``key_cols`` is None) is at most its class's cut-off, so rows with equal keys stay together.
+    The cut-offs come from small histograms of the hashes (see ``ranking.hash_cuts``); a class
+    is off its ratio by at most one key's rows or 1 in 50,000. With ``within``, an integer
+    column of few values, every group of a class that shares a value is cut in
+    proportion as well, such as rows that miss the same fields. Rows whose target is
+    not one of ``classes`` (or null, when ``classes`` is None) are in neither part.
     """
     kept = df.where(F.col(target).isin(*classes)) if classes is not None else df.where(F.col(target).isNotNull())
     cols = list(df.columns) if key_cols is None else ([key_cols] if isinstance(key_cols, str) else list(key_cols))
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    keyed = kept.withColumn("__u", keyed_uniform(seed, row_hash)).withColumn("__tb", row_hash)
-    total = float(sum(ratios))
-    quotas = kept.groupBy(target).agg(
-        F.round(F.count(F.lit(1)) * F.lit(ratios[0] / total)).cast("bigint").alias("quota"))
-    flagged = flag_lowest(keyed, [target], "__u", ["__tb"], quotas)
-    return (flagged.withColumn(split_col, F.when(F.col("in_quota"), F.lit(names[0])).otherwise(F.lit(names[1])))
-            .select(*df.columns, split_col))
-
-
-def row_key_columns(df: DataFrame) -> list[str]:
-    """All columns, for keying rows that have no unique key of their own."""
-    return list(df.columns)
+    keyed = {"stratum": F.col(target), "part": F.lit(0) if within is None else within.cast("int"),
+             "hash": F.shiftrightunsigned(F.xxhash64(F.lit(f"split-{seed}"), *cols), 1)}
+    hashes = kept.select(*(e.alias(c) for c, e in keyed.items()))
+    cuts = df.sparkSession.createDataFrame(hash_cuts(hashes, ratios[0] / sum(ratios)),
+                                           f"__stratum {dict(df.dtypes)[target]}, __part int, __cut long")
+    tagged = kept.withColumns({f"__{c}": e for c, e in keyed.items()})
+    first = F.coalesce(F.col("__hash") <= F.col("__cut"), F.lit(False))
+    return (tagged.join(F.broadcast(cuts), ["__stratum", "__part"], "left")
+            .select(*df.columns, F.when(first, names[0]).otherwise(names[1]).alias(split_col)))
 
 
 def fold_assignment(df: DataFrame, key_cols, n_folds: int = 5, seed=42,

@@ -75,8 +75,9 @@ def preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the two income classes, each class cut 80/20 into train and test."""
-    return split.stratified_split(census_scan(spark, base_dir), None, classes=schemas.CLASSES)
+    """Rows of the two income classes, cut 80/20 into train and test alike in each class and for each set of missing fields."""
+    df = census_scan(spark, base_dir)
+    return split.stratified_split(df, None, classes=schemas.CLASSES, within=split.missing_pattern(df, FILL_COLUMNS))
 
 
 def union_all(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparktab import schemas
-from sparktab.operators import clean, modes, split, versions
+from sparktab.operators import clean, modes, ranking, split, versions
 from sparktab.plans import census_queries as cq
 from tests.oracle import assert_matches
 
@@ -59,6 +59,36 @@ def test_stratified_split_exact_and_repeatable(spark, sf001):
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
 
 
+def test_split_keeps_equal_rows_together_and_moves_no_rows(spark, capsys):
+    rows = [(i % 50 if i < 400 else i, "high" if i % 3 else "low", None if i % 7 else "x") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, t string, v string")
+    out = split.stratified_split(df, None, target="t")
+    assert out.groupBy("id", "t", "v").agg(F.count_distinct("split").alias("n")).where("n > 1").count() == 0
+    for r in out.groupBy("t").agg(F.avg((F.col("split") == "train").cast("int")).alias("share")).collect():
+        assert abs(r.share - 0.8) < 0.005
+    out.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd", "sf0001"])
+def test_missing_values_are_split_in_proportion(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    rows = {(r.split, r.income): r for r in cq.split_class_null_summary(spark, base).collect()}
+    assert len(rows) == 4
+    for income in schemas.CLASSES:
+        for column in ["row_count", *(f"{c}_nulls" for c in cq.FILL_COLUMNS)]:
+            train, test = rows["train", income][column], rows["test", income][column]
+            assert abs(train - 0.8 * (train + test)) <= 0.01 * 0.8 * (train + test) + 5, (income, column)
+
+
+def test_hash_cut_is_found_among_close_hashes(spark):
+    """Hashes so close together that the first histograms hold them all in one bucket."""
+    hashes = spark.range(100_000).selectExpr("'a' as stratum", "id % 2 as part", "(1L << 40) + id * id as hash")
+    for stratum, part, cut in ranking.hash_cuts(hashes, 0.3, tolerance=0):
+        assert hashes.where(f"part = {part} and hash <= {cut}").count() == 15_000
+    assert ranking.hash_cuts(hashes.limit(0), 0.3) == []
+
+
 def test_rows_outside_classes_are_dropped(spark):
     df = spark.createDataFrame([(1, "high"), (2, "low"), (3, "other"), (4, None)], "id long, t string")
     out = split.stratified_split(df, "id", target="t", classes=["high", "low"])
