@@ -19,9 +19,10 @@ from sparktab.config import cut_lineage, scratch_path
 from sparktab.functions.vectors import bracketed_text, parse_bracketed, to_vector, vector_class_probability
 from sparktab.operators import metrics, models, smote as smote_op, split, stacking, tuning
 from sparktab.operators.encoding import FeatureEncoder, FeatureEncoderModel
-from sparktab.sources import csv_io, tables
+from sparktab.sources import csv_io, model_store, tables
 
 SEED = 42
+PARTITION_ROWS = 5000
 BASES = schemas.BASE_MODELS
 
 
@@ -32,6 +33,11 @@ class Prepared:
     test: DataFrame   # encoded test rows with features, features_vec and label
     grid: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached rows once nothing that reads them is left to run."""
+        self.train.unpersist()
+        self.grid.unpersist()
+
 
 def prepare(spark: SparkSession, base_dir: str, with_folds: bool = False, oversample: bool = True) -> Prepared:
     rows = tables.imputed_rows(spark, base_dir)
@@ -47,7 +53,9 @@ def prepare(spark: SparkSession, base_dir: str, with_folds: bool = False, oversa
     if with_folds:
         ids = split.fold_assignment(train_rows.select("record_id"), "record_id", 5, SEED)
         train = train.join(ids, "record_id", "inner")
-    train = cut_lineage(train).persist()
+    train = cut_lineage(train)
+    # Iterative fits run a job per step, so partitions of a few rows cost more than they save.
+    train = train.coalesce(-(-train.count() // PARTITION_ROWS) or 1).persist()
     grid = tables.param_grid(spark, base_dir).persist()
     return Prepared(encoder, train, encoder.transform(test_rows), grid)
 
@@ -141,15 +149,20 @@ def training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "train_accuracy double, train_auc double")
 
 
-def _stack_estimators(grid: DataFrame, purposes=("base", "base", "base")):
-    bases = [models.preset(grid, f, purpose)[1] for f, purpose in zip(BASES, purposes)]
-    _, meta = models.preset(grid, schemas.META_MODEL, "meta")
-    return bases, meta
+def _fit_stack(p: Prepared, bases: list | None = None) -> PipelineModel:
+    """The stack of the base presets, or of ``bases``, which may be fitted models."""
+    bases = bases or [models.preset(p.grid, f, "base")[1] for f in BASES]
+    return stacking.fit_stack(p.train, bases, models.preset(p.grid, schemas.META_MODEL, "meta")[1])
 
 
-def _fit_stack(p: Prepared) -> PipelineModel:
-    bases, meta = _stack_estimators(p.grid)
-    return stacking.fit_stack(p.train, bases, meta)
+def _stack_scores(stack: PipelineModel, rows: DataFrame, split_name: str) -> DataFrame:
+    """Scores of the bases and the stack in one pass, one row per model and record."""
+    columns = [(f, stacking.base_columns(i)["prob"], stacking.base_columns(i)["pred"]) for i, f in enumerate(BASES)]
+    columns.append(("stack", "probability", "prediction"))
+    scores = [F.struct(F.lit(m).alias("model"), F.col(pred).alias("prediction"), vector_to_array(prob).alias("probability"))
+              for m, prob, pred in columns]
+    return stack.transform(rows).select(F.lit(split_name).alias("split"), "record_id", F.col("label").cast("double").alias("label"),
+                                        F.inline(F.array(*scores)))
 
 
 def stack_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,25 +200,41 @@ def stack_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 def out_of_fold_stacking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stack whose meta-learner learns from out-of-fold base probabilities; test predictions."""
     p = prepare(spark, base_dir, with_folds=True)
-    bases, meta = _stack_estimators(p.grid)
-    model = stacking.fit_out_of_fold(p.train, bases, meta)
+    bases = [models.preset(p.grid, f, "base")[1] for f in BASES]
+    model = stacking.fit_out_of_fold(p.train, bases, models.preset(p.grid, schemas.META_MODEL, "meta")[1])
     return _test_predictions(model, p.test)
 
 
-def scoring_model(p: Prepared) -> PipelineModel:
-    """Encoder and stack as one deployable PipelineModel."""
-    stack = _fit_stack(p)
-    return PipelineModel(stages=[p.encoder] + list(stack.stages))
+def save_scorer(p: Prepared, stack: PipelineModel, store: str, key: str) -> str:
+    """Save encoder and stack as one deployable model; returns its folder."""
+    return model_store.save_model(PipelineModel(stages=[p.encoder, *stack.stages]), store, key, p.train.sparkSession)
+
+
+def training_key(spark: SparkSession, base_dir: str) -> str:
+    """What the preset stack depends on: the training rows and the presets."""
+    rows = tables.imputed_rows(spark, base_dir).where(F.col("split") == "train")
+    presets = tables.param_grid(spark, base_dir).where(F.col("purpose").isin("base", "meta"))
+    return model_store.content_key(rows, presets)
+
+
+def stored_scorer(spark: SparkSession, base_dir: str, store: str | None = None) -> PipelineModel:
+    """Encoder and preset stack for the current training rows, trained only if ``store`` has no model for them yet."""
+    store, key = store or model_store.default_store(spark), training_key(spark, base_dir)
+    model = model_store.find_model(spark, store, key)
+    if model is None:
+        p = prepare(spark, base_dir)
+        save_scorer(p, _fit_stack(p), store, key)
+        p.release()
+        model = model_store.find_model(spark, store, key)
+    return model
 
 
-def model_persist_reload(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+def model_persist_reload(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Scores before saving and after loading in a new session agree exactly."""
     p = prepare(spark, base_dir)
-    model = scoring_model(p)
-    path = model_dir or scratch_path(spark, "stack-model")
-    model.write().overwrite().save(path)
-    test = tables.imputed_rows(spark, base_dir).where(F.col("split") == "test")
-    before = model.transform(test).select("record_id", vector_class_probability("probability").alias("probability_saved"))
+    stack = _fit_stack(p)
+    path = save_scorer(p, stack, store or model_store.default_store(spark), training_key(spark, base_dir))
+    before = stack.transform(p.test).select("record_id", vector_class_probability("probability").alias("probability_saved"))
     fresh = spark.newSession()
     loaded = PipelineModel.read().session(fresh).load(path)
     test2 = tables.imputed_rows(fresh, base_dir).where(F.col("split") == "test")
@@ -243,103 +272,87 @@ def gbt_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def _search(p: Prepared, family: str):
-    settings = models.grid_rows(p.grid, family, "search")
-    return tuning.grid_search(p.train, family, settings)
+def _search(p: Prepared, family: str) -> tuning.Search:
+    return tuning.grid_search(p.train, family, models.grid_rows(p.grid, family, "search"))
 
 
 def cv_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold search over the 27 logistic settings; mean AUC per setting, winner refitted."""
-    p = prepare(spark, base_dir, with_folds=True)
-    rows, _, _ = _search(p, "logistic_regression")
-    return tuning.results_frame(spark, rows)
+    """Five-fold search over the logistic settings; mean AUC per setting, winner refitted."""
+    return tuning.results_frame(spark, _search(prepare(spark, base_dir, with_folds=True), "logistic_regression").scores)
 
 
 def cv_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold search over the 54 tree settings."""
-    p = prepare(spark, base_dir, with_folds=True)
-    rows, _, _ = _search(p, "decision_tree")
-    return tuning.results_frame(spark, rows)
+    """Five-fold search over the tree settings."""
+    return tuning.results_frame(spark, _search(prepare(spark, base_dir, with_folds=True), "decision_tree").scores)
 
 
 def cv_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold search over the 24 forest settings."""
-    p = prepare(spark, base_dir, with_folds=True)
-    rows, _, _ = _search(p, "random_forest")
-    return tuning.results_frame(spark, rows)
+    """Five-fold search over the forest settings."""
+    return tuning.results_frame(spark, _search(prepare(spark, base_dir, with_folds=True), "random_forest").scores)
+
+
+def _test_report(scored: DataFrame) -> DataFrame:
+    return _report(scored).withColumnsRenamed({c: f"test_{c}" for c in ("accuracy", "weighted_f1", "auc")})
 
 
-def _winners(p: Prepared) -> dict:
-    return {f: _search(p, f) for f in BASES}
+def _with_settings(report: DataFrame, found: dict[str, tuning.Search], id_col: str) -> DataFrame:
+    """Add each family's winning setting and its mean AUC in the search; null for models that no search chose."""
+    won = report.sparkSession.createDataFrame([(f, s.best_id, s.scores[s.best_id]) for f, s in found.items()],
+                                              f"model string, {id_col} bigint, mean_cv_auc double")
+    return report.join(won, "model", "left")
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each search's winner, refitted on all train rows, scored on train and test."""
     p = prepare(spark, base_dir, with_folds=True)
-    found = _winners(p)
-    fitted = {f: found[f][2] for f in BASES}
-    rep = _report(_both_splits(p, fitted))
-    ids = spark.createDataFrame([(f, found[f][1]) for f in BASES], "model string, setting_id bigint")
-    return rep.join(ids, "model", "left").select("model", "split", "setting_id", "accuracy", "weighted_f1", "auc")
+    found = {f: _search(p, f) for f in BASES}
+    report = _report(_both_splits(p, {f: s.best_model for f, s in found.items()}))
+    return _with_settings(report, found, "setting_id").select("model", "split", "setting_id", "accuracy", "weighted_f1", "auc")
 
 
 def stack_tuned_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stack of the three search winners compared with its bases on test."""
     p = prepare(spark, base_dir, with_folds=True)
-    found = _winners(p)
-    settings = {f: dict(models.grid_rows(p.grid, f, "search"))[found[f][1]] for f in BASES}
-    bases = []
-    for f in BASES:
-        est = models.new_estimator(f)
-        bases.append(est.copy(models.param_map(est, f, settings[f])))
-    _, meta = models.preset(p.grid, schemas.META_MODEL, "meta")
-    stack = stacking.fit_stack(p.train, bases, meta)
-    scored = stack.transform(p.test)
-    parts = [_scored_rows(f, "test", scored, stacking.base_columns(i)["prob"], stacking.base_columns(i)["pred"])
-             for i, f in enumerate(BASES)]
-    parts.append(_scored_rows("stack", "test", scored))
-    allp = parts[0]
-    for x in parts[1:]:
-        allp = allp.unionByName(x)
-    rep = _report(allp)
-    ids = spark.createDataFrame([(f, found[f][1]) for f in BASES] + [("stack", None)], "model string, setting_id bigint")
-    return rep.join(ids, "model", "left").select(
-        "model", "setting_id", F.col("accuracy").alias("test_accuracy"),
-        F.col("weighted_f1").alias("test_weighted_f1"), F.col("auc").alias("test_auc"))
+    found = {f: _search(p, f) for f in BASES}
+    stack = _fit_stack(p, [found[f].best_model for f in BASES])
+    report = _test_report(_stack_scores(stack, p.test, "test"))
+    return _with_settings(report, found, "setting_id").select("model", "setting_id", "test_accuracy", "test_weighted_f1", "test_auc")
 
 
 def cv_smote_per_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic search where only the four training folds are oversampled, never the held-out fold."""
     p = prepare(spark, base_dir, with_folds=True, oversample=False)
     settings = models.grid_rows(p.grid, "logistic_regression", "search")
-    evaluator = tuning.auc_evaluator()
-    sums = {sid: [] for sid, _ in settings}
+    shared, evaluator, est = tuning.shared_fits(settings), tuning.auc_evaluator(), models.new_estimator("logistic_regression")
+    scores = dict.fromkeys(dict(settings), 0.0)
     for f in range(5):
         fit_rows = p.train.where(F.col("fold") != f).select("record_id", "label", "features")
         over = smote_op.smote(fit_rows, "record_id", "label", "features", 5, SEED)
         over = cut_lineage(over.withColumn("features_vec", to_vector("features"))).persist()
         held = p.train.where(F.col("fold") == f)
-        for sid, params in settings:
-            est = models.new_estimator("logistic_regression")
-            m = est.copy(models.param_map(est, "logistic_regression", params)).fit(over)
-            sums[sid].append(evaluator.evaluate(m.transform(held)))
+        for first, others in shared.items():
+            model = est.copy(models.param_map(est, "logistic_regression", dict(settings)[first])).fit(over)
+            auc = evaluator.evaluate(model.transform(held))
+            scores |= {sid: scores[sid] + auc / 5 for sid in others}
         over.unpersist()
-    means = [(sid, sum(v) / len(v)) for sid, v in sums.items()]
-    best = max(means, key=lambda t: (round(t[1], 9), -t[0]))[0]
-    return tuning.results_frame(spark, [(sid, m, sid == best) for sid, m in means])
+    return tuning.results_frame(spark, scores)
 
 
-def train_stacked_ensemble(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole training job: encode, oversample, fit bases and stack, report, write feature tables."""
-    p = prepare(spark, base_dir)
-    out_dir = out_dir or scratch_path(spark, "training")
+def train_stacked_ensemble(spark: SparkSession, base_dir: str, out_dir: str | None = None, store: str | None = None) -> DataFrame:
+    """The whole training job: encode, oversample, fit bases and stack once each, save them, write feature tables, report.
+
+    The saved model is the one that the scoring jobs find in ``store`` for the same training rows.
+    """
+    return train_on(prepare(spark, base_dir), out_dir or scratch_path(spark, "training"),
+                    store or model_store.default_store(spark), training_key(spark, base_dir))
+
+
+def train_on(p: Prepared, out_dir: str, store: str, key: str) -> DataFrame:
+    """Train on prepared rows: model into the store, feature tables into ``out_dir``, metrics per model and split returned."""
     export_features(p, out_dir)
-    fitted = _fit_models(p, "base")
     stack = _fit_stack(p)
-    scored = _both_splits(p, fitted)
-    scored = scored.unionByName(_scored_rows("stack", "train", stack.transform(p.train)))
-    scored = scored.unionByName(_scored_rows("stack", "test", stack.transform(p.test)))
-    return _report(scored)
+    save_scorer(p, stack, store, key)
+    return _report(_stack_scores(stack, p.train, "train").unionByName(_stack_scores(stack, p.test, "test")))
 
 
 def export_features(p: Prepared, out_dir: str) -> dict:
@@ -364,19 +377,16 @@ def parse_feature_text(df: DataFrame) -> DataFrame:
     return df.withColumn("values", parse_bracketed("features"))
 
 
-def tuning_session(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The tuning flow: three searches, winners refitted, compared on test with the preset stack."""
+def tuning_session(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tuning flow: three searches, winners refitted, compared on test with the preset stack.
+
+    ``out_dir`` keeps the mean AUC of every setting in ``search_scores``, to see how close the others came.
+    """
     p = prepare(spark, base_dir, with_folds=True)
-    found = _winners(p)
-    parts = [_scored_rows(f"tuned_{f}", "test", found[f][2].transform(p.test)) for f in BASES]
-    preset_stack = _fit_stack(p)
-    parts.append(_scored_rows("preset_stack", "test", preset_stack.transform(p.test)))
-    allp = parts[0]
-    for x in parts[1:]:
-        allp = allp.unionByName(x)
-    rep = _report(allp)
-    ids = spark.createDataFrame([(f"tuned_{f}", found[f][1]) for f in BASES] + [("preset_stack", None)],
-                                "model string, setting_id bigint")
-    return rep.join(ids, "model", "left").select(
-        "model", "setting_id", F.col("accuracy").alias("test_accuracy"),
-        F.col("weighted_f1").alias("test_weighted_f1"), F.col("auc").alias("test_auc"))
+    found = {f: _search(p, f) for f in BASES}
+    scores = [tuning.results_frame(spark, s.scores).withColumn("model", F.lit(f)) for f, s in found.items()]
+    split.union_all(scores).write.parquet(f"{out_dir or scratch_path(spark, 'tuning')}/search_scores")
+    tuned = [_scored_rows(f, "test", s.best_model.transform(p.test)) for f, s in found.items()]
+    stack = _scored_rows("stack", "test", _fit_stack(p).transform(p.test))
+    report = _with_settings(_test_report(split.union_all([*tuned, stack])), found, "best_setting_id")
+    return report.select("model", "best_setting_id", "mean_cv_auc", "test_accuracy", "test_weighted_f1", "test_auc")
