@@ -37,6 +37,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/sparktab/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df, purpose: str):
+    """Write ``df`` once as a table and return the table: later steps read only the columns that they need."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the re-read plan.
 

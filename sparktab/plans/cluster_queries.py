@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparktab import schemas
-from sparktab.config import scratch_path
+from sparktab.config import scratch_path, written
 from sparktab.operators import clean, kprototypes, split, versions
 from sparktab.operators.impute import ClusterImputer, ClusterImputerModel
 from sparktab.operators.modes import group_modes
@@ -67,16 +67,15 @@ def current_survey(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls filled with the mode of the record's K-Prototypes cluster."""
-    df = current_survey(spark, base_dir)
+    df = written(current_survey(spark, base_dir), "current-survey")
     model = ClusterImputer(idCol="record_id", excludeCols=[schemas.TARGET], k=K).fit(df)
     return model.transform(df).select("record_id", *schemas.WORKFLOW_FIELDS)
 
 
 def cluster_impute_fit_on_train(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test imputed with the clusters and modes fitted on train, the model saved and reloaded."""
-    df = current_survey(spark, base_dir)
+    df = written(current_survey(spark, base_dir), "current-survey")
     parts = split.stratified_split(df, "record_id", classes=schemas.CLASSES)
-    parts = parts.persist()
     train = parts.where(F.col("split") == "train").drop("split")
     model = ClusterImputer(idCol="record_id", excludeCols=[schemas.TARGET, "split"], k=K).fit(train)
     path = model_dir or scratch_path(spark, "imputer")

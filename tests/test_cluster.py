@@ -58,6 +58,35 @@ def test_kprototypes_laws(spark, sf0001):
     _laws(df, result)
 
 
+def test_settled_rows_change_nothing(spark, monkeypatch):
+    """Invented groups that overlap, so that the clustering takes many passes: leaving out settled rows gives the same result."""
+    rng = np.random.default_rng(3)
+    rows = [(i, float(rng.normal(i % 4, 0.9) * 50), float(rng.normal(i % 3, 0.8) * 40), "ab"[int(rng.random() < 0.3 + i % 4 / 8)], int(rng.integers(1, 4)))
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, c string, w int").repartition(3)
+    settled, settle = [], kp._Passes.settle
+    monkeypatch.setattr(kp._Passes, "settle", lambda self, *a: settle(self, *a) or settled.append(self.active.count()))
+    fast = kp.fit_kprototypes(df, "id", ["x", "y"], ["c"], 4, weight_col="w")
+    monkeypatch.setattr(kp._Passes, "settle", lambda self, *a: None)
+    plain = kp.fit_kprototypes(df.repartition(5), "id", ["x", "y"], ["c"], 4, weight_col="w")
+    assert settled and min(settled) < 1000 and len(plain.trace) > 5
+    assert [t[2] for t in fast.trace] == [t[2] for t in plain.trace]
+    np.testing.assert_allclose([t[1] for t in fast.trace], [t[1] for t in plain.trace], rtol=1e-9)
+    for a, b in zip(fast.prototypes, plain.prototypes):
+        assert a.categorical == b.categorical
+        np.testing.assert_allclose(a.numeric, b.numeric, rtol=1e-9)
+
+
+def test_start_follows_density_at_any_partitioning(spark):
+    rows = [(5, 1.0, "a", "p"), (3, 1.0, "a", "p"), (9, 4.0, "b", "q"), (8, 4.0, "b", "q"), (1, 2.0, "c", None), (7, 2.0, "b", "p")]
+    df = spark.createDataFrame(rows, "id long, x double, c string, d string")
+    density = {r.id: r.density for r in kp.densities(df, "id", ["c", "d"]).collect()}
+    assert density == {5: 5, 3: 5, 9: 5, 8: 5, 1: 1, 7: 6}
+    for n in (1, 2, 5):
+        ids, chosen = kp.cao_init(df.repartition(n), "id", ["x"], ["c", "d"], 3)
+        assert ids == [7, 8, 3] and (chosen[1].numeric, chosen[1].categorical) == ([4.0], ["b", "q"])
+
+
 def test_cao_is_deterministic(spark, sf0001):
     a = [r.record_id for r in cq.cao_init(spark, sf0001).orderBy("prototype_no").collect()]
     b = [r.record_id for r in cq.cao_init(spark, sf0001).orderBy("prototype_no").collect()]
