@@ -22,7 +22,7 @@ from sparktab.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from sparktab.sources import csv_io, model_store, tables
 
 SEED = 42
-PARTITION_ROWS = 5000
+PARTITION_ROWS = 1500
 BASES = schemas.BASE_MODELS
 
 
