@@ -64,8 +64,8 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     found, stored = F.col("response"), F.col("response.type") == "response"
     return warc.read_captures(spark, path).select(
         F.col("capture_id").cast("long").alias("page_id"),
-        F.when(stored, F.octet_length(found["payload"]).cast("long")).otherwise(found["payload_bytes"]).alias("payload_bytes"),
-        F.when(stored, F.sha2(found["payload"], 256)).otherwise(found["digest"]).alias("payload_digest"),
+        F.when(stored, found["stored_bytes"]).otherwise(found["payload_bytes"]).alias("payload_bytes"),
+        F.when(stored, found["stored_digest"]).otherwise(found["digest"]).alias("payload_digest"),
         found["type"].alias("record_type"),
         F.regexp_extract(found["refers_to"], r"capture:(.*):response", 1).cast("long").alias("refers_to"))
 

@@ -20,7 +20,8 @@ END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are stored each time.
 MIN_REVISIT_BYTES = 100
-CAPTURES_PER_FILE = 2000
+#: An archive is read as one value, so it stays well below the 2 GB that a value can hold.
+CAPTURES_PER_FILE, ARCHIVE_BYTES = 2000, 1 << 29
 RECORD = ("type string, record_id string, concurrent_to string, refers_to string, uri string, digest string, "
           "http string, fields string, payload binary")
 
@@ -74,8 +75,12 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         record("metadata", name(F.col("id"), "metadata"), F.col("uri"), F.concat(F.lit("captureId: "), "id", F.lit("\r\n")),
                date, concurrent, F.lit("Content-Type: application/warc-fields")),
     ]
-    (rows.select(F.explode(F.array(*records)).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(path))
+    size, small = F.octet_length("payload"), ARCHIVE_BYTES // CAPTURES_PER_FILE
+    largest = pages.agg(F.max(F.octet_length(payload_col))).first()[0] or 0
+    for some, bound in ((size <= small, small), (size > small, largest)):
+        if bound == small or largest > small:
+            (rows.where(some).select(F.explode(F.array(*records)).alias("value")).write.mode("append").option("lineSep", END)
+             .option("maxRecordsPerFile", 3 * max(1, ARCHIVE_BYTES // bound)).text(path))
 
 
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,20 +113,24 @@ def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """One row per capture: ``capture_id`` and the nested ``request``, ``response`` and ``metadata``.
 
-    A revisit has an empty payload and names the response that holds it. Request
-    or metadata are null if an archive lacks them.
+    A revisit has an empty payload and names the response that holds it. ``stored_bytes`` and ``stored_digest``
+    are those of the payload as it lies in the archive, and the payload itself is shuffled only if it is
+    selected. Request or metadata are null if an archive lacks them.
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse_archives, RECORD)
+    stated = F.regexp_extract("http", r"(?i)\r\ncontent-length: *(\d+)", 1).cast("long")
+    fields = {"type": F.col("type"), "uri": F.col("uri"), "refers_to": F.col("refers_to"),
+              "digest": F.regexp_replace("digest", "^sha256:", ""), "payload_bytes": stated,
+              "stored_bytes": F.octet_length("payload").cast("long"), "stored_digest": F.sha2("payload", 256), "payload": F.col("payload")}
     response = records.where(F.col("type").isin("response", "revisit")).select(
-        F.col("record_id").alias("key"), F.struct(
-            "record_id", "type", "uri", "refers_to", F.regexp_replace("digest", "^sha256:", "").alias("digest"),
-            F.regexp_extract("http", r"(?i)\r\ncontent-length: *(\d+)", 1).cast("long").alias("payload_bytes"),
-            "payload").alias("response"))
-
-    def beside(kind: str, *columns: str) -> DataFrame:
-        return records.where(F.col("type") == kind).select(F.col("concurrent_to").alias("key"),
-                                                           F.struct("record_id", *columns).alias(kind))
-
-    return (response.join(beside("request", "uri", "http"), "key", "left").join(beside("metadata", "fields"), "key", "left")
-            .select(F.regexp_extract("metadata.fields", r"captureId: (.*)\r\n", 1).alias("capture_id"),
-                    "request", "response", "metadata"))
+        F.col("record_id").alias("key"), *(column.alias(f"response_{name}") for name, column in fields.items()))
+
+    def beside(kind: str, *columns: str) -> Column:
+        return F.first(F.when(F.col("type") == kind, F.struct("record_id", *columns)), ignorenulls=True).alias(kind)
+
+    others = (records.where(F.col("concurrent_to").isNotNull()).groupBy(F.col("concurrent_to").alias("key"))
+              .agg(beside("request", "uri", "http"), beside("metadata", "fields")))
+    # The response is nested after the join, so that its unused fields are dropped before it.
+    nested = F.struct(F.col("key").alias("record_id"), *(F.col(f"response_{name}").alias(name) for name in fields))
+    return response.join(others, "key", "left").select(
+        F.regexp_extract("metadata.fields", r"captureId: (.*)\r\n", 1).alias("capture_id"), "request", nested.alias("response"), "metadata")

@@ -10,7 +10,8 @@ from sparktab.llm import embedding_dedup, warc
 from sparktab.llm.components import connected_components
 
 
-def test_archives_return_every_page(spark):
+def test_archives_return_every_page(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 2_000_000)  # the longest page counts as large
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 10
     payloads = {5: page, 3: page, 9: page, 1: "short", 2: "short", 4: None, 6: "", 7: "x" * 300_000}
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a.example/{i} \n", h, "x") for i, h in payloads.items()],
@@ -22,6 +23,7 @@ def test_archives_return_every_page(spark):
     for i, html in payloads.items():
         data, r = (html or "").encode(), got[i].response
         assert (r.payload_bytes, r.digest) == (len(data), hashlib.sha256(data).hexdigest())
+        assert (r.stored_bytes, r.stored_digest) == (len(r.payload), hashlib.sha256(r.payload).hexdigest())
         assert r.type == ("revisit" if i in (5, 9) else "response")
         assert bytes(r.payload) == (b"" if i in (5, 9) else data)
         assert r.refers_to == (got[3].response.record_id if i in (5, 9) else None)
