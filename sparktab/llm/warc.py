@@ -8,6 +8,7 @@ Reading joins the records of each capture into one nested row.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from sparktab.llm.storage import materialise
 
 END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are stored each time.
 MIN_REVISIT_BYTES = 100
@@ -37,7 +39,7 @@ def record(kind: Column | str, record_id: Column, uri: Column, block: Column, da
 
 def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write three records per row of ``pages`` as uncompressed archives under ``path``.
+    """Write three records per row of ``pages`` as gzip archives under ``path``.
 
     Of captures with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the
     smallest id is stored and the others revisit it. A null payload is empty, a
@@ -79,17 +81,18 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     largest = pages.agg(F.max(F.octet_length(payload_col))).first()[0] or 0
     for some, bound in ((size <= small, small), (size > small, largest)):
         if bound == small or largest > small:
-            (rows.where(some).select(F.explode(F.array(*records)).alias("value")).write.mode("append").option("lineSep", END)
+            (rows.where(some).select(F.explode(F.array(*records)).alias("value")).write.mode("append").option("lineSep", END).option("compression", "gzip")
              .option("maxRecordsPerFile", 3 * max(1, ARCHIVE_BYTES // bound)).text(path))
 
 
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of whole archives (``content``) as one row per record, found by the records' stated lengths."""
+    """Rows of whole archives (``content``, gzip or plain) as one row per record, found by the records' stated lengths."""
     names = [field.split(" ")[0] for field in RECORD.split(", ")]
     kinds = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in names])
     for batch in batches:
         for archive in batch.column("content"):
             data, at, rows = archive.as_py(), 0, []
+            data = gzip.decompress(data) if data.startswith(GZIP) else data
             while at < len(data):
                 body = data.index(END.encode(), at) + len(END)
                 version, *lines = data[at:body - len(END)].decode().split("\r\n")
