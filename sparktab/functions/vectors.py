@@ -18,6 +18,15 @@ def to_vector(array_col) -> Column:
     return array_to_vector(c)
 
 
+def sparse_entries(vector_col) -> Column:
+    """The slots of a vector that are not zero: array<struct<slot int, value double>>, ascending, in either storage form."""
+    stored = F.unwrap_udt(F.col(vector_col) if isinstance(vector_col, str) else vector_col)
+    every = F.sequence(F.lit(0), F.size(stored["values"]) - 1)
+    slots = F.coalesce(stored["indices"], F.when(F.size(stored["values"]) > 0, every).otherwise(F.array().cast("array<int>")))
+    entry = lambda slot, value: F.struct(slot.alias("slot"), value.alias("value"))
+    return F.filter(F.zip_with(slots, stored["values"], entry), lambda e: e["value"] != 0)
+
+
 def class_probability(prob_col, cls: int = 1) -> Column:
     """P(class ``cls``) from an array or vector probability column.
 

@@ -9,9 +9,8 @@ unseen in training and nulls encode as all zeros.
 
 Fitting is two aggregates (one for the ranges, one long-format value count
 for every categorical field at once); only the vocabularies and ranges reach
-the driver, as Spark's own StringIndexer does. The transform is a single
-projection of built-in expressions, so it stays inside generated code. The
-fitted model is a ``pyspark.ml`` Model whose state is stored as params, so
+the driver, as Spark's own StringIndexer does. The transform looks
+every field up once and gives the vector in sparse form as well. The fitted model is a ``pyspark.ml`` Model whose state is stored as params, so
 it saves, reloads and joins a ``Pipeline`` like any Spark stage.
 """
 
@@ -19,7 +18,8 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, functions as F
@@ -133,16 +133,19 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         idx = self.index_column(position)
         return F.when(idx < F.lit(n - 1), idx)
 
-    def block_column(self, position: int):
-        n = len(self.getOrDefault("vocabularies")[position])
-        hot = self.hot_slot_column(position)
-        return F.transform(F.sequence(F.lit(0), F.lit(n - 2)),
-                           lambda i: F.when(i == hot, F.lit(1.0)).otherwise(F.lit(0.0)))
+    def hot_slots(self, df: DataFrame) -> DataFrame:
+        """Add ``__hot``, the one-hot blocks of all fields as one sparse vector.
 
-    def features_column(self):
-        cats = self.getOrDefault("categoricalCols")
-        scaled = F.array(*[e.cast("double") for e in self.scaled_columns()])
-        return F.concat(scaled, *[self.block_column(i) for i in range(len(cats))])
+        Each field of a row is looked up once, by hash, so the cost follows the number
+        of fields and not that of their categories.
+        """
+        cats, vocabularies = self.getOrDefault("categoricalCols"), self.getOrDefault("vocabularies")
+        slots = [f"{i}={v}" for i, vocabulary in enumerate(vocabularies) for v in vocabulary[:-1]]
+        if not slots:
+            return df.withColumn("__hot", array_to_vector(F.array().cast("array<double>")))
+        cells = F.array(*[F.concat(F.lit(f"{i}="), F.col(c).cast("string")) for i, c in enumerate(cats)])
+        lookup = CountVectorizerModel.from_vocabulary(slots, inputCol="__cells", outputCol="__hot")
+        return lookup.transform(df.withColumn("__cells", F.array_compact(cells))).drop("__cells")
 
     def label_column(self):
         target = self.getOrDefault("targetCol")
@@ -167,11 +170,15 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         return rows
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        out = df.withColumn(self.getOrDefault("outputCol"), self.features_column())
+        scaled = [e.cast("double") for e in self.scaled_columns()]
+        names = [f"__n{i}" for i in range(len(scaled))]
+        # Ranges and slots are found before any output column can replace an input of the same name.
+        out = self.hot_slots(df.withColumns(dict(zip(names, scaled))))
         target = self.getOrDefault("targetCol")
         if target and target in df.columns and self.getOrDefault("labelCol"):
             out = out.withColumn(self.getOrDefault("labelCol"), self.label_column())
+        out = out.withColumn(self.getOrDefault("outputCol"), F.concat(F.array(*names).cast("array<double>"), vector_to_array("__hot")))
         vec = self.getOrDefault("vectorCol")
         if vec:
-            out = out.withColumn(vec, array_to_vector(F.col(self.getOrDefault("outputCol"))))
-        return out
+            out = VectorAssembler(inputCols=[*names, "__hot"], outputCol=vec, handleInvalid="keep").transform(out)
+        return out.drop(*names, "__hot")

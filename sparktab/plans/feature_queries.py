@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparktab import schemas
 from sparktab.config import scratch_path
-from sparktab.functions.vectors import densify, to_vector
+from sparktab.functions.vectors import densify, sparse_entries
 from sparktab.operators import clean, profile, split
 from sparktab.operators.encoding import FeatureEncoder, FeatureEncoderModel, frequency_vocabulary
 from sparktab.sources import csv_io, tables
@@ -110,6 +110,19 @@ def feature_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     return enc.select("record_id", "split", "features", "label")
 
 
+def sparse_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every row's encoded features as their non-zero slots only, written as a table.
+
+    A row takes as many entries as it has fields, however many categories the extract has.
+    """
+    enc, model = encoded(spark, base_dir)
+    rows = enc.select("record_id", "split", F.lit(model.vector_size()).alias("size"), sparse_entries("features_vec").alias("entries"), "label")
+    path = f"{out_dir or scratch_path(spark, 'sparse-features')}/features"
+    rows.select("record_id", "split", "size", F.col("entries.slot").alias("indices"), F.col("entries.value").alias("values"),
+                "label").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def feature_slot_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which field and category every slot of the encoded vector stands for."""
     _, model = _encoding(spark, base_dir)
@@ -125,8 +138,7 @@ def select_features_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_densify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encoded vectors in compressed form, as dense arrays of all slots, with the non-zero ones counted."""
     enc, model = encoded(spark, base_dir)
-    from pyspark.ml.functions import vector_to_array
-    dense = enc.select("record_id", vector_to_array(to_vector("features")).alias("dense"))
+    dense = enc.select("record_id", densify("features_vec").alias("dense"))
     return dense.select("record_id", F.size("dense").alias("size"), "dense",
                         F.size(F.filter("dense", lambda x: x != 0.0)).alias("nonzero_count"))
 

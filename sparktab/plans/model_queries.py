@@ -40,7 +40,11 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, base_dir: str, with_folds: bool = False, oversample: bool = True) -> Prepared:
-    rows = tables.imputed_rows(spark, base_dir)
+    return prepare_rows(tables.imputed_rows(spark, base_dir), tables.param_grid(spark, base_dir), with_folds, oversample)
+
+
+def prepare_rows(rows: DataFrame, grid: DataFrame, with_folds: bool = False, oversample: bool = True) -> Prepared:
+    """Encode both splits of imputed rows and balance the training rows."""
     train_rows = rows.where(F.col("split") == "train")
     test_rows = rows.where(F.col("split") == "test")
     encoder = FeatureEncoder().fit(train_rows)
@@ -56,8 +60,7 @@ def prepare(spark: SparkSession, base_dir: str, with_folds: bool = False, oversa
     train = cut_lineage(train)
     # Iterative fits run a job per step, so partitions of a few rows cost more than they save.
     train = train.coalesce(-(-train.count() // PARTITION_ROWS) or 1).persist()
-    grid = tables.param_grid(spark, base_dir).persist()
-    return Prepared(encoder, train, encoder.transform(test_rows), grid)
+    return Prepared(encoder, train, encoder.transform(test_rows), grid.persist())
 
 
 def _scored_rows(model_name: str, split_name: str, scored: DataFrame, prob_col: str = "probability",
@@ -211,10 +214,12 @@ def save_scorer(p: Prepared, stack: PipelineModel, store: str, key: str) -> str:
 
 
 def training_key(spark: SparkSession, base_dir: str) -> str:
+    return key_of(tables.imputed_rows(spark, base_dir), tables.param_grid(spark, base_dir))
+
+
+def key_of(rows: DataFrame, grid: DataFrame) -> str:
     """What the preset stack depends on: the training rows and the presets."""
-    rows = tables.imputed_rows(spark, base_dir).where(F.col("split") == "train")
-    presets = tables.param_grid(spark, base_dir).where(F.col("purpose").isin("base", "meta"))
-    return model_store.content_key(rows, presets)
+    return model_store.content_key(rows.where(F.col("split") == "train"), grid.where(F.col("purpose").isin("base", "meta")))
 
 
 def stored_scorer(spark: SparkSession, base_dir: str, store: str | None = None) -> PipelineModel:

@@ -49,6 +49,9 @@ CENSUS_RECORDS = T.StructType([
     T.StructField("income", T.StringType()),
 ])
 
+# The survey fields alone, as delivered in CSV files.
+SURVEY_CSV = T.StructType(CENSUS_RECORDS.fields[4:])
+
 IMPUTED_ROWS = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("split", T.StringType()),

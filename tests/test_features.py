@@ -51,3 +51,22 @@ def test_encoder_saves_and_loads(spark, sf0001, tmp_out):
     again = FeatureEncoderModel.load(tmp_out).transform(fq.imputed(spark, sf0001))
     left = enc.select("record_id", "features")
     assert left.exceptAll(again.select("record_id", "features")).count() == 0
+
+
+def test_sparse_features_hold_the_dense_ones(spark, odd):
+    dense = {r.record_id: r for r in fq.feature_encoding(spark, odd).collect()}
+    rows = fq.sparse_features(spark, odd).collect()
+    assert len(rows) == len(dense)
+    for r in rows:
+        want = dense[r.record_id]
+        assert r["size"] == len(want.features) and (r.split, r.label) == (want.split, want.label)
+        assert list(zip(r.indices, r["values"])) == [(i, v) for i, v in enumerate(want.features) if v]
+
+
+def test_sparse_entries_of_both_storage_forms(spark):
+    from pyspark.ml.linalg import Vectors
+    from sparktab.functions.vectors import sparse_entries
+    rows = spark.createDataFrame(
+        [(0, Vectors.dense([0, 2.5, 0])), (1, Vectors.sparse(9, {7: 0.0, 8: 1.0})), (2, Vectors.dense([]))], ["id", "v"])
+    got = {r.id: [tuple(e) for e in r.e] for r in rows.select("id", sparse_entries("v").alias("e")).collect()}
+    assert got == {0: [(1, 2.5)], 1: [(8, 1.0)], 2: []}
