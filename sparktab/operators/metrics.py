@@ -8,17 +8,19 @@ equality treats inner nulls as equal.
 Exact AUC and the ROC curve need, for every distinct score, how many rows of
 each label score below it. A window over a whole group would put the group
 in one task, so the cumulative counts are built in two levels: rows are
-counted per (group, score), scores are bucketed by value, a window over the
-bounded per-bucket totals gives each bucket's offset, and a window inside
-each bucket gives the rest.
+counted per (group, score), the distinct scores are dealt into ranges of about
+equal numbers, a window over the ranges' totals gives each range's offset, and a
+window inside each range gives the rest. However closely the scores of a model
+crowd together, no task holds more than its share of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from sparktab.config import written
+
 G = "__g"
-SCORE_BUCKETS = 1 << 20
 
 
 def with_group(df: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -97,18 +99,18 @@ def score_label_counts(df: DataFrame, group_cols: list[str], score: Column, labe
         F.count_if(F.col("y") == 1.0).alias("pos"), F.count_if(F.col("y") == 0.0).alias("neg"))
 
 
-def cumulative_below(per_score: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def cumulative_below(per_score: DataFrame) -> DataFrame:
     """Add pos_below and neg_below: labelled rows of the same group scoring strictly lower."""
-    b = per_score.withColumn("__b", F.floor(F.col("s") * buckets).cast("bigint"))
-    per_bucket = b.groupBy(G, "__b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    before = Window.partitionBy(G).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(G, "__b", F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("op"),
-                                F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"))
-    inside = Window.partitionBy(G, "__b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    local = b.select(G, "__b", "s", "pos", "neg",
-                     F.coalesce(F.sum("pos").over(inside), F.lit(0)).alias("lp"),
-                     F.coalesce(F.sum("neg").over(inside), F.lit(0)).alias("ln"))
-    return (local.join(offsets, [G, "__b"], "inner")
+    ranged = written(per_score.repartitionByRange(G, "s").withColumn("__r", F.spark_partition_id()), "score-ranges")
+    totals = ranged.groupBy(G, "__r").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
+    before = Window.partitionBy(G).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(G, "__r", F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("op"),
+                            F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"))
+    inside = Window.partitionBy(G, "__r").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(G, "__r", "s", "pos", "neg",
+                          F.coalesce(F.sum("pos").over(inside), F.lit(0)).alias("lp"),
+                          F.coalesce(F.sum("neg").over(inside), F.lit(0)).alias("ln"))
+    return (local.join(offsets, [G, "__r"], "inner")
             .select(G, "s", "pos", "neg", (F.col("op") + F.col("lp")).alias("pos_below"),
                     (F.col("on") + F.col("ln")).alias("neg_below")))
 

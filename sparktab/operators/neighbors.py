@@ -1,11 +1,11 @@
 """Nearest same-class neighbours in feature space, exact and approximate.
 
-Exact search is blocked: each class is hashed into blocks of bounded size;
-every (query block, candidate block) pair of a class is one cogroup whose
-NumPy kernel keeps each query's k nearest candidates; a window over the
-bounded (blocks * k) candidates per row keeps the final k. Memory per task
-is bounded by two blocks, whatever the class size; work stays quadratic,
-which is inherent to exact search.
+Exact search goes by cells. Pivots are a bounded sample of each class, every row
+belongs to the cell of its nearest pivot, and cells are dealt into blocks of bounded
+size. A row first meets its own block, which tells how near its k-th neighbour is
+at most. By the triangle inequality it then visits only the cells that can hold a nearer row,
+so far blocks never meet, and a window over the bounded candidates per row keeps the final k.
+Memory per task is bounded by two blocks, whatever the class size.
 
 Approximate search sorts each class along a few seeded random projections,
 cuts the order into consecutive blocks (plus half-shifted blocks), and runs
@@ -20,14 +20,18 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from sparktab.config import written
 from sparktab.functions.hashing import keyed_uniform
 from sparktab.operators.ranking import hash_rank
 
+#: Most pivots of a class, which bounds what every task receives; cells of larger classes take several blocks.
+PIVOTS = 4096
 NEIGHBOR_SCHEMA = "cls long, id long, neighbor_id long, distance double"
 
 # The kernels run in Python workers: ship this module's code with the task
@@ -45,25 +49,27 @@ def _matrix(series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
 
-def knn_kernel(q_ids, q_mat, c_ids, c_mat, k: int, chunk: int = 32):
+def knn_kernel(q_ids, q_mat, c_ids, c_mat, k: int, chunk: int = 64):
     """For each query row, its k nearest candidates (self excluded) as arrays."""
-    out_q, out_n, out_d = [], [], []
-    if len(q_ids) == 0 or len(c_ids) == 0:
-        return out_q, out_n, out_d
-    c_ids = np.asarray(c_ids, dtype=np.int64)
-    for s in range(0, len(q_ids), chunk):
-        qi = np.asarray(q_ids[s:s + chunk], dtype=np.int64)
-        diff = q_mat[s:s + chunk, None, :] - c_mat[None, :, :]
-        dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        dist[qi[:, None] == c_ids[None, :]] = np.inf
-        rounded = np.round(dist, 9)
-        for r in range(len(qi)):
-            order = np.lexsort((c_ids, rounded[r]))
-            take = [j for j in order[:k + 1] if np.isfinite(dist[r, j])][:k]
-            out_q.extend([qi[r]] * len(take))
-            out_n.extend(c_ids[take].tolist())
-            out_d.extend(dist[r, take].tolist())
-    return out_q, out_n, out_d
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    q_ids, c_ids = np.asarray(q_ids, dtype=np.int64), np.asarray(c_ids, dtype=np.int64)
+    k = min(k, len(c_ids))
+    sizes = (c_mat ** 2).sum(axis=1)
+    for s in range(0, len(q_ids) if k else 0, chunk):
+        ids, rows = q_ids[s:s + chunk], q_mat[s:s + chunk]
+        own = (rows ** 2).sum(axis=1)[:, None]
+        squares = own + sizes - 2 * rows @ c_mat.T
+        squares[ids[:, None] == c_ids] = np.inf
+        # Products round differently from differences, so all that may be among the first k are measured exactly.
+        error = 1e-12 * (1 + own + sizes.max())
+        last = np.sqrt(np.maximum(np.partition(squares, k - 1, axis=1)[:, k - 1:k], 0) + error) + 1e-8
+        q, c = np.nonzero((squares - error <= last ** 2) & np.isfinite(squares))
+        distance = np.sqrt(((rows[q] - c_mat[c]) ** 2).sum(axis=1))
+        order = np.lexsort((c_ids[c], np.round(distance, 9), q))
+        q, c, distance = q[order], c[order], distance[order]
+        first = np.arange(len(q)) - np.searchsorted(q, q) < k
+        found.append((ids[q[first]], c_ids[c[first]], distance[first]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _pair_kernel(k: int):
@@ -103,6 +109,41 @@ def _top_k(pairs: DataFrame, k_by_class: dict) -> DataFrame:
     return ranked.where(F.col("rank") <= F.element_at(kmap, F.col("cls")))
 
 
+def _cell_kernel(pivots: dict[int, np.ndarray]):
+    """Add every row's cell, that of the nearest pivot of its class, and its distance from the pivot."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            cell, away = np.zeros(len(frame), np.int32), np.zeros(len(frame))
+            for cls, at in frame.groupby("cls").indices.items():
+                q, c, d = knn_kernel(at, _matrix(frame["vec"].iloc[at]), -1 - np.arange(len(pivots[cls])), pivots[cls], 1)
+                cell[q], away[q] = -1 - c, d
+            yield frame.assign(cell=cell, away=away)
+    return run
+
+
+def _home_kernel(k: int, pivots: dict[int, np.ndarray], radius: dict[int, np.ndarray]):
+    """Per row: its nearest rows in its own block, and the cells that may hold nearer ones."""
+    def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        cls, ids, rows = key[0], block["id"].to_numpy(), _matrix(block["vec"])
+        q, n, d = knn_kernel(ids, rows, ids, rows, k)
+        order = np.argsort(ids, kind="stable")
+        at = order[np.searchsorted(ids[order], q)]
+        reach = np.where(np.bincount(at, minlength=len(ids)) < k, np.inf, np.zeros(len(ids)))
+        np.maximum.at(reach, at, d)
+        visits = []
+        for s in range(0, len(ids), 64):
+            gap = rows[s:s + 64, None, :] - pivots[cls][None, :, :]
+            away = np.sqrt(np.einsum("ijk,ijk->ij", gap, gap))
+            # A cell's rows lie within its radius, and nearer to its pivot than to this row's own.
+            least = np.maximum(away - radius[cls], (away - away.min(axis=1, keepdims=True)) / 2)
+            visits += [np.flatnonzero(row).astype(np.int32) for row in least <= reach[s:s + 64, None] + 1e-8]
+        near = pd.DataFrame({"at": at, "n": n, "d": d}).groupby("at").agg(list).reindex(range(len(ids)))
+        return pd.DataFrame({"cls": cls, "cell": key[1], "part": key[2], "id": ids, "vec": block["vec"], "visits": visits,
+                             "neighbors": [x if isinstance(x, list) else [] for x in near["n"]],
+                             "distances": [x if isinstance(x, list) else [] for x in near["d"]]})
+    return run
+
+
 def exact_neighbors(df: DataFrame, id_col: str, vec_col: str, class_col: str, k: int = 5,
                     block_rows: int = 2048, seed=42) -> DataFrame:
     """(class, id, rank, neighbor_id, distance): each row's k nearest same-class rows."""
@@ -110,17 +151,36 @@ def exact_neighbors(df: DataFrame, id_col: str, vec_col: str, class_col: str, k:
                      F.col(vec_col).cast("array<double>").alias("vec"))
     sizes = class_sizes(base, "cls")
     k_by = _k_for(sizes, k)
-    nb = {c: max(1, math.ceil(n / block_rows)) for c, n in sizes.items()}
-    nb_map = F.create_map(*[x for c, b in nb.items() for x in (F.lit(c), F.lit(b))])
-    n_blocks = F.element_at(nb_map, F.col("cls"))
-    blocked = base.withColumn("blk", F.least(F.floor(keyed_uniform(f"knn-{seed}", "id") * n_blocks),
-                                             n_blocks - 1).cast("int"))
-    others = F.sequence(F.lit(0), n_blocks - 1)
-    queries = blocked.select("cls", F.col("blk").alias("qb"), F.explode(others).alias("cb"), "id", "vec")
-    cands = blocked.select("cls", F.explode(others).alias("qb"), F.col("blk").alias("cb"), "id", "vec")
     kmax = max(k_by.values())
-    pairs = (queries.groupBy("cls", "qb", "cb").cogroup(cands.groupBy("cls", "qb", "cb"))
-             .applyInPandas(_pair_kernel(kmax), NEIGHBOR_SCHEMA))
+    pivots = {}
+    for cls, n in sizes.items():
+        picked = base.where(F.col("cls") == cls).orderBy(keyed_uniform(f"knn-{seed}", "id"), "id").limit(min(PIVOTS, -(-n // block_rows)))
+        pivots[cls] = np.array([r["vec"] for r in picked.select("vec").collect()])
+    cells = written(base.mapInPandas(_cell_kernel(pivots), "cls long, id long, vec array<double>, cell int, away double"), "cells")
+    # One row per pivot: how far the cell reaches, and how many blocks it takes.
+    facts = cells.groupBy("cls", "cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect()
+    radius = {cls: np.full(len(p), -np.inf) for cls, p in pivots.items()}
+    for r in facts:
+        radius[r["cls"]][r["cell"]] = r["radius"]
+    spark, keys = df.sparkSession, ["cls", "cell", "part"]
+    parts = F.broadcast(spark.createDataFrame([(r["cls"], r["cell"], -(-r["n"] // block_rows)) for r in facts], "cls long, cell int, parts long"))
+    blocks = cells.join(parts, ["cls", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select(*keys, "id", "vec")
+    home = written(blocks.groupBy(*keys).applyInPandas(
+        _home_kernel(kmax, pivots, radius),
+        "cls long, cell int, part long, id long, vec array<double>, visits array<int>, neighbors array<long>, distances array<double>"), "home-blocks")
+    pairs = home.select("cls", "id", F.inline(F.arrays_zip(F.col("neighbors").alias("neighbor_id"), F.col("distances").alias("distance"))))
+
+    visits = home.select("cls", F.col("cell").alias("own"), F.col("part").alias("own_part"), "id", "vec", F.explode("visits").alias("cell"))
+    visits = (visits.join(parts, ["cls", "cell"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .where((F.col("own") != F.col("cell")) | (F.col("own_part") != F.col("part"))))
+    # A block that many rows visit receives them in several turns, each with a copy of the block.
+    turns = visits.groupBy("cls", "cell").agg(F.ceil(F.count("*") / F.first("parts") / block_rows).alias("turns")).collect()
+    if turns:
+        turns = F.broadcast(spark.createDataFrame(turns, "cls long, cell int, turns long"))
+        guests = visits.join(turns, ["cls", "cell"]).withColumn("turn", F.pmod(F.xxhash64("id", F.lit(1)), "turns")).select(*keys, "turn", "id", "vec")
+        hosts = blocks.join(turns, ["cls", "cell"]).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
+        pairs = pairs.unionByName(guests.groupBy(*keys, "turn").cogroup(hosts.select(*keys, "turn", "id", "vec").groupBy(*keys, "turn"))
+                                  .applyInPandas(_pair_kernel(kmax), NEIGHBOR_SCHEMA))
     return _top_k(pairs, k_by).select("cls", "id", "rank", "neighbor_id", "distance")
 
 

@@ -37,6 +37,31 @@ def test_blocked_search_equals_single_block(spark, sf0001):
     assert small.select(cols).exceptAll(one.select(cols)).count() == 0
 
 
+def test_far_blocks_never_meet(spark, monkeypatch):
+    """Invented groups far apart, copies and classes of several sizes: exact neighbours although few blocks meet."""
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 2, (rng.normal(0, 1, 3) + 100 * (i % 10)).tolist()) for i in range(600)]
+    rows += [(600 + i, 0, rows[0][2]) for i in range(40)] + [(700 + i, 5, [float(i), 0.0, 0.0]) for i in range(3)]
+    met, kernel = spark.sparkContext.accumulator(0), neighbors.knn_kernel
+
+    def counted(q_ids, q_mat, c_ids, c_mat, k, chunk=64):
+        if k > 1:
+            met.add(len(q_ids) * len(c_ids))
+        return kernel(q_ids, q_mat, c_ids, c_mat, k, chunk)
+
+    monkeypatch.setattr(neighbors, "knn_kernel", counted)
+    df = spark.createDataFrame(rows, "id long, label int, v array<double>").repartition(4)
+    got = {}
+    for r in neighbors.exact_neighbors(df, "id", "v", "label", 4, block_rows=20).orderBy("rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    x, ids, label = np.array([r[2] for r in rows]), np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    for i in range(len(rows)):
+        same = np.flatnonzero((label == label[i]) & (ids != ids[i]))
+        d = np.round(np.sqrt(((x[same] - x[i]) ** 2).sum(axis=1)), 9)
+        assert got[ids[i]] == ids[same][np.lexsort((ids[same], d))][:4].tolist()
+    assert 0 < met.value < len(rows) ** 2 / 4
+
+
 def test_smote_balances_and_stays_on_segments(spark, sf0001):
     out = rq.smote(spark, sf0001)
     counts = {r.label: r["count"] for r in out.groupBy("label").count().collect()}
