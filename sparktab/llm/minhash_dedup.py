@@ -7,13 +7,13 @@ average, so that a similar pair is expected to stay together in some branch
 however deep it goes. As that expectation gathers in ever fewer pairs, nodes that
 go deeper start several independent subtrees, as many as a pair at the threshold
 needs to stay together somewhere with the stated recall. On each path the first node of few texts is compared pair
-by pair. Pairs whose sketches come close are confirmed on their full shingle sets.
+by pair, and a node that stays large in small random blocks.
 
-A node can stay large because its texts are near copies of each other, which no
-token splits. So small random blocks of every large node are compared as well,
-and texts linked that way, on their full shingle sets, need no further comparison with each other. What a
-large node has besides its main group is compared with the whole node, in tiles
-of bounded size, once it is at most a thousand texts; other large nodes go on
+Comparing sketches pair by pair would return every pair of a group of near copies. So each text first offers
+only its closest partner in every block. Two offers of each text are confirmed on the full shingle sets, and texts linked that
+way need no further comparison with each other. All blocks are then compared again, for pairs
+that are still apart. What a large node has besides its main group is compared
+with the whole node, in tiles of bounded size, once it is at most a thousand texts; other large nodes go on
 branching, and after the last turn they are compared in tiles too.
 """
 
@@ -45,9 +45,8 @@ REST_TEXTS = 1024
 #: Levels that all paths go down at once, and how often large nodes go down so many more.
 LEVELS = 3
 TURNS = 8
-#: Standard deviations of equal tokens below the share expected of a candidate, and above it to skip other comparisons.
+#: Standard deviations of equal tokens below the share expected of a candidate.
 BELOW = 4
-ABOVE = 3
 MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -152,11 +151,11 @@ def branches(share: float, trees: int):
     return run
 
 
-def compare(least: int, sure: int):
-    """Rows (block, side, id, tokens, large, label) sorted by block and side to the pairs (a, b, equal) with enough equal tokens.
+def compare(least: int, best: bool):
+    """Rows (block, side, id, tokens, label) sorted by block and side to pairs (a, b, equal) with at least ``least`` equal tokens.
 
-    Texts with one label are linked already. Where sides are given, only texts of different sides meet.
-    In blocks of large nodes each text keeps one sure partner, which is enough to link near copies.
+    Texts with one label are linked already. Where sides are given, only texts of different sides meet. With ``best``
+    each text offers one partner, that with most equal tokens, so the pairs are no more than the texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -170,21 +169,31 @@ def compare(least: int, sure: int):
             rest = table.slice(end).combine_chunks().to_batches()[0] if end < len(block) else None
             if not end:
                 continue
-            block, side, ids, label, large = (table[c].to_numpy()[:end] for c in ("block", "side", "id", "label", "large"))
-            tokens, linked, needed = token_matrix(table["tokens"].slice(0, end)), np.zeros(end, bool), np.where(large, sure, least)
+            block, side, ids, label = (table[c].to_numpy()[:end] for c in ("block", "side", "id", "label"))
+            tokens = token_matrix(table["tokens"].slice(0, end))
+            most, partner = np.full(end, least - 1), np.full(end, -1)
             for step in range(1, end):
                 first = np.flatnonzero(block[step:] == block[:-step])
                 if not len(first):
                     break
                 other = first + step
-                meet = (label[first] != label[other]) & ~(large[first] & linked[other]) & ((side[first] == 0) | (side[first] != side[other]))
+                meet = (label[first] != label[other]) & ((side[first] == 0) | (side[first] != side[other]))
                 first, other = first[meet], other[meet]
                 equal = (tokens[first] == tokens[other]).sum(axis=1)
-                close = equal >= needed[first]
-                first, other, equal = first[close], other[close], equal[close]
-                linked[other] = True
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[first], ids[other])), pa.array(np.maximum(ids[first], ids[other])),
-                                                  pa.array(equal)], ["a", "b", "equal"])
+                if best:
+                    for one, two in ((first, other), (other, first)):
+                        more = equal > most[one]
+                        most[one[more]], partner[one[more]] = equal[more], two[more]
+                else:
+                    close = equal >= least
+                    yield found(ids[first[close]], ids[other[close]], equal[close])
+            if best:
+                offers = np.flatnonzero(partner >= 0)
+                yield found(ids[offers], ids[partner[offers]], most[offers])
+
+    def found(one: np.ndarray, other: np.ndarray, equal: np.ndarray) -> pa.RecordBatch:
+        ends = (one, other) if best else (np.minimum(one, other), np.maximum(one, other))
+        return pa.RecordBatch.from_arrays([*map(pa.array, ends), pa.array(equal.astype(np.int64))], ["a", "b", "equal"])
 
     return run
 
@@ -198,8 +207,7 @@ def tiles(texts: DataFrame) -> DataFrame:
     line, column = F.pmod(F.xxhash64("id", F.lit(1)), lines), F.pmod(F.xxhash64("id", F.lit(2)), columns)
     few = texts.where("label != main").select("*", line.alias("line"), F.explode(F.sequence(F.lit(0).cast("long"), columns - 1)).alias("column"), F.lit(1).alias("side"))
     whole = texts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), lines - 1)).alias("line"), column.alias("column"), F.lit(2).alias("side"))
-    return few.unionByName(whole).select(F.xxhash64("node", "line", "column").alias("block"), "side", "id", "tokens",
-                                         F.lit(False).alias("large"), "label")
+    return few.unionByName(whole).select(F.xxhash64("node", "line", "column").alias("block"), "side", "id", "tokens", "label")
 
 
 def one_each(pairs: DataFrame) -> DataFrame:
@@ -213,17 +221,16 @@ def sets_of(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return materialise(full_sets(docs.join(ends, "id", "left_semi"), width), "shingle-sets")
 
 
-def candidates(sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a < b) that came together in a node and have close sketches."""
+def candidates(sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Confirmed links, and pairs (a < b) with close sketches that came together in a node and are not linked by them."""
     share = percent / 100
-    spread = (TOKENS * share * (1 - share)) ** 0.5
-    least, sure = int(TOKENS * share - BELOW * spread), min(TOKENS, int(TOKENS * share + ABOVE * spread))
+    least = int(TOKENS * share - BELOW * (TOKENS * share * (1 - share)) ** 0.5)
 
-    def close_pairs(blocks: DataFrame) -> DataFrame:
-        return materialise(blocks.repartition("block").sortWithinPartitions("block", "side", "id")
-                           .mapInArrow(compare(least, sure), "a long, b long, equal long").distinct(), "pairs")
+    def close_pairs(blocks: DataFrame, best: bool = False) -> DataFrame:
+        return (blocks.select("block", "side", "id", "tokens", "label").repartition("block").sortWithinPartitions("block", "side", "id")
+                .mapInArrow(compare(least, best), "a long, b long, equal long"))
 
-    texts, found, links, checked = sketches.select("id", "tokens"), [], [], 0
+    texts, found, links = sketches.select("id", "tokens"), [], []
     rows = texts.select(F.lit(None).cast("long").alias("node"), "id", "tokens", F.col("id").alias("label"))
     for turn, trees in enumerate(tree_counts(share), 1):
         paths = rows.mapInArrow(branches(share, trees), "parent long, node long, depth int, id long, label long")
@@ -234,29 +241,32 @@ def candidates(sketches: DataFrame, docs: DataFrame, width: int, percent: int) -
         split = nodes.where(large).select(F.col("node").alias("parent"), F.lit(True).alias("split"))
         ends = (nodes.join(split, "parent", "left").where((~large | (F.col("depth") == LEVELS)) & ((F.col("depth") == 1) | F.col("split")))
                 .select("node", "n"))
-        members = materialise(paths.select("node", "id", "label").join(ends, "node").join(texts, "id"), "members")
-        part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / NODE_TEXTS))
-        found.append(close_pairs(members.select(F.when(large, F.xxhash64("node", part)).otherwise(F.col("node")).alias("block"),
-                                                F.lit(0).alias("side"), "id", "tokens", large.alias("large"), "label")))
-        if members.where(large).isEmpty():
-            break
-        # Equal tokens alone can mislead, and a text wrongly taken as linked would miss the texts it really matches.
-        likely = materialise(one_each(reduce(DataFrame.unionByName, found[checked:]).where(F.col("equal") >= sure)), "likely-links")
-        links.append(materialise(confirm(likely, sets_of(likely, docs, width), percent), "links"))
-        checked = len(found)
+        part = F.when(large, F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / NODE_TEXTS)))
+        members = materialise(paths.select("node", "id", "label").join(ends, "node").join(texts, "id")
+                              .withColumn("block", F.xxhash64("node", part)).withColumn("side", F.lit(0)), "members")
+        # A text's offers in several nodes are random partners among its near copies. The closest and any other
+        # one, confirmed on full sets, link almost all of a group, and linked texts need not meet again.
+        offers = (close_pairs(members, best=True).groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("x"), F.min_by("b", F.xxhash64("a", "b")).alias("y"))
+                  .select(F.col("a").alias("id"), F.explode(F.array_distinct(F.array("x", "y"))).alias("with")))
+        offers = materialise(offers.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct(), "offers")
+        links.append(materialise(confirm(offers, sets_of(offers, docs, width), percent), "links"))
         near = connected_components(reduce(DataFrame.unionByName, links))
-        kept = materialise(members.where(large).select("node", "id", "tokens").join(near, "id", "left")
-                           .select("node", "id", "tokens", F.coalesce("component_id", "id").alias("label")), "large-nodes")
+        members = materialise(members.drop("label").join(near, "id", "left").withColumn("label", F.coalesce("component_id", "id"))
+                              .drop("component_id"), "members")
+        found.append(materialise(close_pairs(members.where(~large)).distinct(), "pairs"))
+        kept = members.where(large).select("node", "id", "tokens", "label")
         groups = kept.groupBy("node", "label").agg(F.count("*").alias("size"))
         mixed = materialise(groups.groupBy("node").agg(F.sum("size").alias("n"), F.max(F.struct("size", "label")).alias("top"))
                             .select("node", "n", (F.col("n") - F.col("top.size")).alias("few"), F.col("top.label").alias("main"))
                             .where("few > 0"), "mixed-nodes")
+        if mixed.isEmpty():
+            break
         settled = F.lit(turn == TURNS) | (F.col("few") <= REST_TEXTS)
-        found.append(close_pairs(tiles(kept.join(mixed.where(settled), "node"))))
+        found.append(materialise(close_pairs(tiles(kept.join(mixed.where(settled), "node"))).distinct(), "pairs"))
         if mixed.where(~settled).isEmpty():
             break
         rows = kept.join(mixed.where(~settled).select("node"), "node")
-    return reduce(DataFrame.unionByName, found).select("a", "b").where("a != b").distinct()
+    return reduce(DataFrame.unionByName, links).distinct(), reduce(DataFrame.unionByName, found).select("a", "b").where("a != b").distinct()
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -309,10 +319,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = ["n_shingles", "low", "high"]
     classes = materialise(all_sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("first")), "equal-sets")
     sketches = materialise(all_sketches.select("id", "tokens").join(classes.select(F.col("first").alias("id")), "id"), "distinct-sets")
-    pairs = materialise(candidates(sketches, texts, width, percent), "candidates")
+    known, pairs = candidates(sketches, texts, width, percent)
+    pairs = materialise(pairs, "candidates")
     sets = sets_of(pairs, texts, width)
     # One partner each links most texts; after that only pairs that are still apart need their sets compared.
-    links = materialise(confirm(one_each(pairs), sets, percent), "links")
+    links = materialise(confirm(one_each(pairs), sets, percent).unionByName(known), "links")
     labels = materialise(connected_components(links), "labels")
     apart = materialise(
         pairs.join(labels.select(F.col("id").alias("a"), F.col("component_id").alias("x")), "a", "left")
