@@ -1,11 +1,11 @@
 """Benchmark items found in documents, by DataFrame functions only.
 
 Every run of as many words as an item has is a window to compare with it. A
-window can only be similar if it shares a shingle of five words with the item,
-so only windows laid over such a shingle get a SimHash. Fingerprints are cut
+similar window holds most of the item's shingles of five words, wherever they
+stand in it, so only windows that hold enough get a SimHash. Fingerprints are cut
 into one block more than the radius has bits: two within the radius agree in a
-block, so a join on blocks finds them all. Weighted Jaccard similarity of the
-shingles, counting repeats, decides.
+block, so a join on blocks finds them all, and their Hamming distance is tested.
+Weighted Jaccard similarity of the shingles, counting repeats, decides.
 """
 
 from __future__ import annotations
@@ -32,8 +32,13 @@ def shingles(tokens: Column) -> Column:
         *(F.element_at(tokens, (i + k).cast("int")) for k in range(SHINGLE))))).otherwise(F.array().cast("array<bigint>"))
 
 
+def numbered(ordered: Column) -> Column:
+    """Sorted hashes with their repeats told apart, so that sets of them compare like the counted hashes."""
+    return F.transform(ordered, lambda h, i: F.xxhash64(h, i - F.array_position(ordered, h)))
+
+
 def simhash(hashes: Column) -> Column:
-    """64 bits, each the majority over the hashes, which repeats weigh."""
+    """64 bits, each the majority over the hashes."""
     def bit(acc: Column, b: Column) -> Column:
         votes = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
         return F.call_function("shiftleft", acc, F.lit(1)).bitwiseOR((2 * votes > F.size(hashes)).cast("long"))
@@ -50,47 +55,64 @@ def blocks(fingerprint: Column) -> Column:
 
 
 def similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of two lists of hashes: sums of smaller and of larger counts."""
-    def times(hashes: Column, h: Column) -> Column:
-        return F.size(F.filter(hashes, lambda x: x == h))
-
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, h: n + F.least(times(a, h), times(b, h)))
+    """Jaccard similarity of two sets."""
+    shared = F.size(F.array_intersect(a, b))
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def window_starts(hits: Column, n_text: Column, n_item: Column, threshold: float) -> Column:
+    """First words of all windows that may be similar, from the sorted places of the item's shingles in a text.
+
+    A window that begins elsewhere is no more similar than the one from the next of
+    these places on, or than the last window of the text.
+    """
+    in_item, last = n_item - SHINGLE + 1, F.greatest(n_text - n_item, F.lit(0))
+    needed = F.ceil(threshold / (1 + threshold) * (in_item + F.least(n_text, n_item) - SHINGLE + 1) - 1e-6).cast("int")
+    inside = F.filter(hits, lambda at, i: (at <= last) & (F.get(hits, i + needed - 1) < at + in_item))
+    at_end = F.when(F.get(hits, F.size(hits) - needed) >= last, F.array(last)).otherwise(F.array().cast("array<int>"))
+    return F.array_union(inside, at_end)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """One row per document and item it contains: ids, best similarity, its first word, number of windows.
+    """One row per document and item it contains: ids, best similarity, its first word, number of similar windows.
 
     Null or empty texts contain nothing, and items of fewer than five words are
     in no document, as chance alone would place them. Equal items are each
-    reported. Ids are unique among documents; other columns are ignored.
+    reported, and an id with several texts is found by any of them. Texts may have
+    any length. Ids are unique among documents; other columns are ignored.
     """
-    items = (materialise(benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("w")).distinct()
-                         .where(F.size("w") >= SHINGLE)
-                         .select("item", F.size("w").alias("n_words"), shingles(F.col("w")).alias("of_item"))
-                         .withColumn("item_hash", simhash(F.col("of_item"))), "benchmark-items"))
+    named = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("w")).where(F.size("w") >= SHINGLE)
+    named = named.withColumn("key", F.xxhash64("w")).distinct()
+    items = materialise(named.dropDuplicates(["key"])
+                        .select("key", F.size("w").alias("n_item"), F.array_sort(shingles(F.col("w"))).alias("hashes"))
+                        .withColumn("of_item", numbered(F.col("hashes")))
+                        .withColumn("item_hash", simhash(F.col("of_item"))), "benchmark-items")
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
     # Zipping the words with themselves, moved on, makes the shingles without a function call per word.
     moved = F.arrays_zip(*(F.slice("w", k + 1, F.greatest(F.size("w") - SHINGLE + 1, F.lit(0))).alias(f"w{k}")
                            for k in range(SHINGLE)))
-    places = (texts.select("id", F.posexplode(moved).alias("at", "s"))
-              .select("id", "at", F.xxhash64(*(F.col(f"s.w{k}") for k in range(SHINGLE))).alias("shingle")))
-    of_items = items.select("item", "n_words", F.posexplode("of_item").alias("offset", "shingle"))
-    least = threshold * (F.col("n_words") - SHINGLE + 1)
+    places = (texts.select("id", F.size("w").alias("n_text"), F.posexplode(moved).alias("at", "s"))
+              .select("id", "n_text", "at", F.xxhash64(*(F.col(f"s.w{k}") for k in range(SHINGLE))).alias("shingle")))
+    of_items = items.select("key", "n_item", F.explode(F.array_distinct("hashes")).alias("shingle"))
     found = materialise(
-        places.join(of_items, "shingle").groupBy("id", "item", "n_words")
-        .agg(F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("starts"), F.count("*").alias("n"))
-        # A similar window shares at least so many shingles.
-        .where(F.col("n") >= F.floor(least)).drop("n"), "benchmark-hits")
-    windows = (found.join(texts, "id").select("id", "item", "n_words", "w", F.explode("starts").alias("start"))
-               .select("id", "item", "start", shingles(F.slice("w", F.col("start") + 1, F.col("n_words"))).alias("of_window"))
-               .where(F.size("of_window") > 0))
-    near = (windows.withColumn("b", F.explode(blocks(simhash(F.col("of_window")))))
-            .join(items.select("item", "of_item", F.explode(blocks(F.col("item_hash"))).alias("b")), ["item", "b"])
-            .groupBy("id", "item", "start").agg(F.first("of_window").alias("of_window"), F.first("of_item").alias("of_item")))
-    return (near.withColumn("similarity", similarity(F.col("of_window"), F.col("of_item")))
-            .where(F.col("similarity") >= threshold).groupBy("id", "item")
+        places.join(of_items, "shingle").groupBy("id", "key", "n_text", "n_item").agg(F.array_sort(F.collect_list("at")).alias("hits"))
+        .select("id", "key", "n_item", window_starts(F.col("hits"), F.col("n_text"), F.col("n_item"), threshold).alias("starts"))
+        .where(F.size("starts") > 0), "benchmark-hits")
+    # Written, as the optimiser would otherwise repeat the fingerprint's steps in every filter that it derives from the join.
+    windows = materialise(
+        found.join(texts, "id").select("id", "key", "n_item", "w", F.explode("starts").alias("start"))
+        .select("id", "key", "start", F.slice("w", F.col("start") + 1, F.col("n_item")).alias("window"))
+        .select("id", "key", "start", F.array_sort(shingles(F.col("window"))).alias("hashes"))
+        .select("id", "key", "start", numbered(F.col("hashes")).alias("of_window"))
+        .withColumn("window_hash", simhash(F.col("of_window"))), "benchmark-windows")
+    near = (windows.withColumn("b", F.explode(blocks(F.col("window_hash"))))
+            .join(items.select("key", "of_item", "item_hash", F.explode(blocks(F.col("item_hash"))).alias("b")), ["key", "b"])
+            .where(F.bit_count(F.col("window_hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS)
+            .dropDuplicates(["id", "key", "start"]))
+    return (near.select("id", "key", "start", similarity(F.col("of_window"), F.col("of_item")).alias("similarity"))
+            .where(F.col("similarity") >= threshold).join(named.select("key", "item"), "key").groupBy("id", "item")
             .agg(F.max("similarity").alias("similarity"),
-                 F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word"), F.count("*").alias("n_windows"))
+                 F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word"),
+                 F.count_distinct("start").alias("n_windows"))
             .withColumnsRenamed({"id": id_col, "item": item_col}))
