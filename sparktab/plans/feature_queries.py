@@ -206,3 +206,8 @@ FEATURE_ENCODING_SQL = (
     + ", ".join(f"list_transform(range(0, n_{c} - 1), lambda x: CASE WHEN x = i_{c} THEN 1.0 ELSE 0.0 END)" for c in _CAT)
     + ") AS features, CAST(CASE WHEN e.income = '>50K' THEN 1 ELSE 0 END AS INT) AS label "
     "FROM e CROSS JOIN r")
+
+SPARSE_FEATURES_SQL = (
+    "SELECT record_id, split, CAST(len(features) AS INT) AS size, "
+    "list_filter(range(0, len(features)), lambda i: features[i + 1] != 0) AS indices, "
+    "list_filter(features, lambda x: x != 0) AS values, label FROM (" + FEATURE_ENCODING_SQL + ")")

@@ -61,6 +61,7 @@ def test_sparse_features_hold_the_dense_ones(spark, odd):
         want = dense[r.record_id]
         assert r["size"] == len(want.features) and (r.split, r.label) == (want.split, want.label)
         assert list(zip(r.indices, r["values"])) == [(i, v) for i, v in enumerate(want.features) if v]
+    assert_matches(fq.sparse_features(spark, odd), odd, fq.SPARSE_FEATURES_SQL)
 
 
 def test_sparse_entries_of_both_storage_forms(spark):
