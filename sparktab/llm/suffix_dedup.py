@@ -13,6 +13,7 @@ beside such a string and the string's rank. Memory holds one group of buckets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -27,8 +28,11 @@ GRAM = 24
 COVER = 8
 CODES = mix(np.arange(1, 257, dtype=np.uint64))
 PLACE_BITS = 22
-#: Surroundings sorted at a time; a larger bucket is sorted whole.
+#: Surroundings sorted at a time. Buckets with more are dealt out by the bytes in the middle of their windows.
 GROUP_ROWS = 2000
+#: Window starts that a part of such a bucket compares, and windows that are compared at a time.
+PART_STARTS = 24
+GROUP_WINDOWS = 400_000
 
 
 def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -78,8 +82,24 @@ def find_anchors(length: int):
     return run
 
 
+def deal(gram: int, before: int, around: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, first start, end) of every part of a large bucket that these surroundings belong to.
+
+    Windows are told apart by where they start. Those of a range of starts all hold the
+    bytes from the last start to the first end, so equal windows meet in the part of these bytes.
+    """
+    reach = length - GRAM
+    left = reach - before
+    for lo in range(0, reach + 1, PART_STARTS):
+        hi = min(lo + PART_STARTS, reach + 1)
+        if left < hi and lo + length <= left + len(around):
+            shared = around[max(hi - 1 - left, 0):lo + length - left]
+            yield int.from_bytes(blake2b(shared, digest_size=8, key=gram.to_bytes(8, "little", signed=True),
+                                         salt=lo.to_bytes(4, "little")).digest(), "little", signed=True), lo, hi
+
+
 def cut_contexts(length: int):
-    """Texts with the grams wanted of them to (gram, context, before, around): the bytes within reach of its windows."""
+    """Texts with the grams wanted of them to the bytes within reach of the gram's windows, by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -88,8 +108,17 @@ def cut_contexts(length: int):
                 place = wanted[0].to_numpy()
                 first = np.maximum(place + GRAM - length, 0)
                 around = [text[a:b] for a, b in zip(first.tolist(), np.minimum(place + length, len(text)).tolist())]
-                yield pa.RecordBatch.from_arrays([wanted[1], wanted[2], pa.array(place - first), pa.array(around, pa.binary())],
-                                                 ["gram", "context", "before", "around"])
+                before = place - first
+                gram, many = wanted[1].to_pylist(), wanted[3].to_pylist()
+                parts = [(k, *part) for k in range(len(place)) for part in
+                         (deal(gram[k], int(before[k]), around[k], length) if many[k] else [(gram[k], 0, length - GRAM + 1)])]
+                for a in range(0, len(parts), GROUP_ROWS):
+                    row, bucket, lo, hi = zip(*parts[a:a + GROUP_ROWS])
+                    at = pa.array(row, pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(bucket, pa.int64()), pa.array(lo, pa.int64()), pa.array(hi, pa.int64()), wanted[1].take(at), wanted[2].take(at),
+                         pa.array(before[list(row)]), pa.array([around[k] for k in row], pa.binary())],
+                        ["bucket", "lo", "hi", "gram", "context", "before", "around"])
 
     return run
 
@@ -99,8 +128,9 @@ def names(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1].reshape(keys.shape).astype(np.uint64)
 
 
-def repeated_windows(gram: np.ndarray, before: np.ndarray, around: list[bytes], length: int) -> np.ndarray:
-    """Rows by window start: does the window stand in another row with the same gram?"""
+def repeated_windows(gram: np.ndarray, before: np.ndarray, around: list[bytes], length: int,
+                     lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Rows by window start, from ``lo`` to ``hi`` of the row: does the window stand in another row with the same gram?"""
     reach = length - GRAM
     width = -(-(reach + length) // COVER) * COVER + COVER
     sizes = np.array([len(x) for x in around])
@@ -113,38 +143,44 @@ def repeated_windows(gram: np.ndarray, before: np.ndarray, around: list[bytes],
         step = min(span, inner - span) // COVER
         rank = names(rank[:, :-step] << np.uint64(32) | rank[:, step:])
         span += step * COVER
-    start = np.arange(reach + 1)
-    cover = -(-start // COVER)
-    edge = np.zeros((len(around), reach + 1, length - inner), np.uint8)
-    for k in range(length - inner):  # the window's bytes before its cover place, then those behind the ranked string
+    found = np.zeros((len(around), reach + 1), bool)
+    step, grams = max(1, GROUP_WINDOWS // max(len(around), 1)), names(gram)[:, None]
+    for a in range(int(lo.min()), int(hi.max()), step):  # equal windows start at the same place beside their gram
+        start = np.arange(a, min(a + step, int(hi.max())))
+        cover = -(-start // COVER)
         lead = cover * COVER - start
-        edge[:, :, k] = rows[:, np.where(k < lead, start + k, start + inner + k)]
-    key = names(edge[..., :8].copy().view(np.uint64)[..., 0])
-    for k in range(8, length - inner):
-        key = names(key << np.uint64(8) | edge[..., k])
-    key = names(key << np.uint64(32) | rank[:, cover])
-    key = key << np.uint64(32) | names(gram)[:, None] * np.uint64(reach + 1) + start.astype(np.uint64)
-    fits = (start >= (reach - before)[:, None]) & (start + length <= (reach - before + sizes)[:, None])
-    _, where, count = np.unique(np.where(fits, key, np.iinfo(np.uint64).max), return_inverse=True, return_counts=True)
-    return (count[where].reshape(key.shape) > 1) & fits
+        edge = np.zeros((len(around), len(start), length - inner), np.uint8)
+        for k in range(length - inner):  # the window's bytes before its cover place, then those behind the ranked string
+            edge[:, :, k] = rows[:, np.where(k < lead, start + k, start + inner + k)]
+        key = names(edge[..., :8].copy().view(np.uint64)[..., 0])
+        for k in range(8, length - inner):
+            key = names(key << np.uint64(8) | edge[..., k])
+        key = names(key << np.uint64(32) | rank[:, cover])
+        key = key << np.uint64(32) | grams * np.uint64(reach + 1) + start.astype(np.uint64)
+        fits = ((start >= np.maximum(reach - before, lo)[:, None]) & (start < hi[:, None])
+                & (start + length <= (reach - before + sizes)[:, None]))
+        _, where, count = np.unique(np.where(fits, key, np.iinfo(np.uint64).max), return_inverse=True, return_counts=True)
+        found[:, start] = (count[where].reshape(key.shape) > 1) & fits
+    return found
 
 
 def sort_buckets(length: int):
-    """Surroundings sorted by gram to (gram, context, spans): bytes from the gram on that repeated windows cover."""
+    """Surroundings sorted by bucket to (gram, context, spans): bytes from the gram on that repeated windows cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
         for batch in chain(batches, [None]):
             rest += [batch.slice(k, GROUP_ROWS) for k in range(0, len(batch), GROUP_ROWS)] if batch is not None else []
             while rest and (batch is None or sum(map(len, rest)) >= 2 * GROUP_ROWS):
                 table = pa.Table.from_batches(rest).combine_chunks()
-                gram = table["gram"].to_numpy()
-                last = gram[min(GROUP_ROWS, len(gram)) - 1]
-                end = int(np.searchsorted(gram, last, "right"))
-                if end == len(gram) and batch is not None:
+                bucket = table["bucket"].to_numpy()
+                last = bucket[min(GROUP_ROWS, len(bucket)) - 1]
+                end = int(np.searchsorted(bucket, last, "right"))
+                if end == len(bucket) and batch is not None:
                     break  # the bucket may go on
                 rest = table.slice(end).to_batches()
                 part = table.slice(0, end)
-                found = repeated_windows(gram[:end], part["before"].to_numpy(), part["around"].to_pylist(), length)
+                found = repeated_windows(part["gram"].to_numpy(), part["before"].to_numpy(), part["around"].to_pylist(), length,
+                                         part["lo"].to_numpy(), part["hi"].to_numpy())
                 row, start = np.nonzero(found)
                 new = np.flatnonzero((np.diff(row, prepend=-1) > 0) | (np.diff(start, prepend=-length) > length))
                 to = np.append(new[1:], len(row)) - 1 if len(row) else new
@@ -197,10 +233,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = materialise(found.join(grams, "gram"), "repeated-places")
     contexts = materialise(found.where("mixed").groupBy("gram", "context")
                            .agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("at")), "contexts")
-    wanted = contexts.groupBy("at.id").agg(F.collect_list(F.struct("at.place", "gram", "context")).alias("wanted"))
+    large = contexts.groupBy("gram").agg(F.count("*").alias("rows")).where(F.col("rows") > GROUP_ROWS).select("gram", F.lit(True).alias("many"))
+    wanted = (contexts.join(large, "gram", "left").groupBy("at.id")
+              .agg(F.collect_list(F.struct("at.place", "gram", "context", F.coalesce("many", F.lit(False)).alias("many"))).alias("wanted")))
     around = (texts.join(wanted, "id").select("text", "wanted")
-              .mapInArrow(cut_contexts(length), "gram long, context long, before long, around binary"))
-    partly = materialise(around.repartition("gram").sortWithinPartitions("gram")
+              .mapInArrow(cut_contexts(length), "bucket long, lo long, hi long, gram long, context long, before long, around binary"))
+    partly = materialise(around.repartition("bucket").sortWithinPartitions("bucket")
                          .mapInArrow(sort_buckets(length), "gram long, context long, first long, end long"), "repeated-parts")
     whole = contexts.where("n > 1").select("gram", "context", F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("end"))
     ends = partly.join(whole, ["gram", "context"], "left_anti").unionByName(whole)
