@@ -15,9 +15,10 @@ from sparktab.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that are more likely not toxic, by a model of the labelled ones."""
+    """Documents that are more likely not toxic, by a model of the labelled ones; all texts without words."""
     model = toxicity.fit_toxicity_model(docs, read_table(spark, tables, "labels"))
-    rejected = toxicity.score_toxicity(docs, model).where(F.col("score") >= 0.5).select("doc_id")
+    worded = docs.where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
+    rejected = toxicity.score_toxicity(worded, model).where(F.col("score") >= 0.5).select("doc_id")
     return docs.join(materialise(rejected, "toxic"), "doc_id", "left_anti")
 
 
