@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sparktab.operators import neighbors, smote
@@ -37,6 +38,12 @@ def test_blocked_search_equals_single_block(spark, sf0001):
     assert small.select(cols).exceptAll(one.select(cols)).count() == 0
 
 
+def test_visits_return_only_rows_near_enough():
+    guests = pd.DataFrame({"id": [1], "vec": [[0.0]], "reach": [1.0]})
+    hosts = pd.DataFrame({"id": [2, 3], "vec": [[0.5], [5.0]]})
+    assert list(neighbors._pair_kernel(2)((0,), guests, hosts)["neighbor_id"]) == [2]
+
+
 def test_far_blocks_never_meet(spark, monkeypatch):
     """Invented groups far apart, copies and classes of several sizes: exact neighbours although few blocks meet."""
     rng = np.random.default_rng(4)
