@@ -151,7 +151,7 @@ def ingest_census(spark: SparkSession, rows: DataFrame, out_dir: str) -> dict:
 
     Output folders are overwritten as a whole, so a re-run gives the same rows.
     """
-    current, conflicts = versions.latest_versions(rows, "record_id", "received_at")
+    current, conflicts = versions.latest_versions(rows, "record_id", "received_at", stored=True)
     good, bad = clean_current(current)
     quarantine = bad.unionByName(conflicts)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")

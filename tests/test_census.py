@@ -116,3 +116,14 @@ def test_upsert_in_two_deliveries_equals_one(spark, sf0001, tmp_out):
     two = versioned.read_version(spark, f"{tmp_out}/current")
     one = cq.census_upsert(spark, sf0001)
     assert two.exceptAll(one).count() == 0 and one.exceptAll(two).count() == 0
+
+
+def test_stored_versions_are_found_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: read.add(1) or x, "string").asNondeterministic()
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "d")], "id long, t long, x string")
+    df = df.select("id", F.timestamp_seconds("t").alias("ts"), counted("x").alias("x"))
+    current, conflicts = versions.latest_versions(df, "id", "ts", stored=True)
+    assert read.value == 4
+    assert [r.x for r in current.collect()] == ["b"] and read.value == 4
+    assert sorted(r.x for r in conflicts.collect()) == ["c", "d"]
