@@ -33,3 +33,12 @@ def test_quality_stream_equals_batch(spark, sf0001, tmp_out):
     streamed = quality.read(spark, f"{tmp_out}/out")
     batch = cq.batch_quality_report(spark, sf0001).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_ingest_keeps_its_state_on_disk(spark, sf0001, tmp_out):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    cq.census_scan(spark, sf0001).limit(50).write.parquet(f"{tmp_out}/landing")
+    source = spark.readStream.schema(schemas.CENSUS_RECORDS).parquet(f"{tmp_out}/landing")
+    ingest.start(source, f"{tmp_out}/out", f"{tmp_out}/ck").awaitTermination()
+    assert "RocksDBStateStoreProvider" in "".join(r[0] for r in spark.read.text(f"{tmp_out}/ck/offsets/0").collect())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
